@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from hostgraph.functions.hours import floor_div
@@ -101,7 +102,7 @@ def late_log_messages(
     )
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def fold_host_name(names: pd.Series) -> pd.Series:
     """Unicode NFC normalization followed by default (full) lower-casing."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).lower())

@@ -2,29 +2,39 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostgraph.functions.hours import hour_text
+
+_MIN_MS = -62135596800000  # 0001-01-01 00:00 UTC
+_MAX_MS = 253402300799999  # 9999-12-31 23:59:59.999 UTC
 
 
-def _hour_text_literal(t: int) -> F.Column:
-    return hour_text(F.lit(t).cast("long"))
+def hour_text_of(t: int) -> str:
+    """The UTC hour text ``yyyy-MM-dd-HH`` of epoch millis ``t`` (years 1 to 9999)."""
+    moment = datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(milliseconds=t)
+    return f"{moment.year:04d}-{moment.month:02d}-{moment.day:02d}-{moment.hour:02d}"
 
 
 def filter_hour_partitions(archive: DataFrame, start: int, end: int) -> DataFrame:
     """Keep the ``date`` partitions from the hour of ``start`` to the hour of ``end``.
 
     A partition filter only: rows of those hours outside ``[start, end]`` are
-    kept.  The bounds fold to string literals, so the filter reaches the scan as
-    partition pruning (or Parquet row-group skipping).  ``start > end`` keeps
-    nothing.
+    kept.  The bounds are folded to string literals on the driver, so the
+    filter reaches the scan as partition pruning (or Parquet row-group
+    skipping).  A bound beyond the years the hour text can express is dropped
+    (everything on that side matches); ``start > end`` keeps nothing.
     """
-    if start > end:
+    if start > end or start > _MAX_MS or end < _MIN_MS:
         return archive.where(F.lit(False))
-    return archive.where(
-        F.col("date").between(_hour_text_literal(start), _hour_text_literal(end))
-    )
+    condition = F.lit(True)
+    if start >= _MIN_MS:
+        condition = condition & (F.col("date") >= F.lit(hour_text_of(start)))
+    if end <= _MAX_MS:
+        condition = condition & (F.col("date") <= F.lit(hour_text_of(end)))
+    return archive.where(condition)
 
 
 def filter_time_range(connections: DataFrame, start: int, end: int) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostgraph.functions.hours import epoch_millis, hour_start
+from hostgraph.functions.hours import as_instants, epoch_millis
 from hostgraph.operators.connections import with_hour
 from hostgraph.operators.watch import build_report, watch_keys
 from hostgraph.sources.messages import read_log_messages
@@ -49,7 +49,7 @@ def hourly_report_arrival_clock(messages: DataFrame, watch_requests: DataFrame)
     connections = read_log_messages(messages).select(
         epoch_millis("timestamp").alias("time"), "source", "dest"
     )
-    requests = watch_requests.select(
+    requests = as_instants(watch_requests).select(
         epoch_millis("timestamp").alias("requestTime"), "hostname"
     )
     return build_report(watch_keys(requests), connections)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostgraph.functions.hours import as_instants
 from hostgraph.functions.payloads import with_connection_payload
 from hostgraph.schemas import MESSAGE_FILE
 
@@ -64,7 +65,7 @@ def read_topic(
 
 def parse_log_messages(messages: DataFrame) -> DataFrame:
     """Messages with their payload checked: adds ``valid, reason, time, source, dest``."""
-    return with_connection_payload(messages, "value", "p").select(
+    return with_connection_payload(as_instants(messages), "value", "p").select(
         *[c for c in messages.columns],
         F.col("p.valid").alias("valid"),
         F.col("p.reason").alias("reason"),
