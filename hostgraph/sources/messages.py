@@ -98,3 +98,32 @@ def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
         .where(~F.col("valid"))
         .select("partition", "offset", "timestamp", "value", "reason")
     )
+
+
+def read_watch_messages(messages: DataFrame) -> DataFrame:
+    """Typed watch requests from their topic: ``offset, timestamp, requestTime,
+    hostname`` (payload ``{"hostname": ..., "requestTime": ...}``); payloads
+    missing either field are left out."""
+    p = F.from_json(F.col("value"), "hostname STRING, requestTime BIGINT")
+    return (
+        as_instants(messages)
+        .select("offset", "timestamp", p.alias("p"))
+        .where(F.col("p.hostname").isNotNull() & F.col("p.requestTime").isNotNull())
+        .select("offset", "timestamp", "p.requestTime", "p.hostname")
+    )
+
+
+def read_range_request_messages(messages: DataFrame) -> DataFrame:
+    """Typed range requests from their topic: ``offset, timestamp,
+    initDatetime, endDatetime, hostname``; incomplete payloads are left out."""
+    p = F.from_json(F.col("value"), "initDatetime BIGINT, endDatetime BIGINT, hostname STRING")
+    return (
+        as_instants(messages)
+        .select("offset", "timestamp", p.alias("p"))
+        .where(
+            F.col("p.initDatetime").isNotNull()
+            & F.col("p.endDatetime").isNotNull()
+            & F.col("p.hostname").isNotNull()
+        )
+        .select("offset", "timestamp", "p.initDatetime", "p.endDatetime", "p.hostname")
+    )
