@@ -44,3 +44,12 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def reuse_once_computed(df):
+    """Materialize ``df`` with a reliable checkpoint when the session has a
+    checkpoint folder, so a costly input read several times is computed once;
+    otherwise return it unchanged (it is then recomputed per use)."""
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df
