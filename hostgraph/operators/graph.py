@@ -1,10 +1,10 @@
 """Multi-hop questions on the connection graph, as iterated joins.
 
 Both traversals loop on the driver over *iterations* only; every iteration is
-a distributed join plus aggregate.  Iteration results are cut from their
-lineage with ``checkpoint()`` into the session's checkpoint folder
-(``spark.checkpoint.dir``) when one is configured, so a lost executor never
-replays the whole loop.
+a distributed join plus aggregate.  Iteration results are cached, and every
+few rounds cut from their lineage with ``checkpoint()`` into the session's
+checkpoint folder (``spark.checkpoint.dir``) when one is configured, so a lost
+executor never replays the whole loop.
 """
 
 from __future__ import annotations
@@ -17,14 +17,39 @@ from hostgraph.operators.filters import filter_time_range
 from hostgraph.session import checkpoint_dir
 
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint when the session has a checkpoint
-    folder; otherwise keep the iteration cached (memory and disk)."""
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    df.count()
-    return df
+CHECKPOINT_EVERY = 4
+
+
+class _Rounds:
+    """Keeps iteration results cached and cuts their lineage every few rounds.
+
+    Each round's result is persisted (memory and disk) and computed once; every
+    ``every``-th round it is written with ``checkpoint()`` to the session's
+    checkpoint folder instead, when one is configured, so a lost executor
+    replays at most a few rounds.  Results of earlier rounds are released.
+    """
+
+    def __init__(self, every: int = CHECKPOINT_EVERY):
+        self.every = every
+        self.count = 0
+        self.held: list[DataFrame] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        self.count += 1
+        if self.count % self.every == 0 and checkpoint_dir(df.sparkSession):
+            kept = df.checkpoint(eager=True)
+        else:
+            kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+            kept.count()
+        self.held.append(kept)
+        return kept
+
+    def release_before(self, keep: list[DataFrame]) -> None:
+        live = {id(k) for k in keep}
+        for df in self.held:
+            if id(df) not in live:
+                df.unpersist()
+        self.held = [df for df in self.held if id(df) in live]
 
 
 def directed_edges(connections: DataFrame, start: int, end: int) -> DataFrame:
@@ -49,7 +74,8 @@ def upstream_hosts_within_hops(
     Time order along a chain is ignored; repeats change nothing.
     """
     spark = connections.sparkSession
-    edges = _materialize(directed_edges(connections, start, end))
+    rounds = _Rounds()
+    edges = rounds.keep(directed_edges(connections, start, end))
     reached = spark.createDataFrame([(target, 0)], "host string, hops int")
     frontier = reached.select("host")
     for hop in range(1, k + 1):
@@ -59,9 +85,10 @@ def upstream_hosts_within_hops(
             .distinct()
             .join(reached, "host", "left_anti")
         )
-        step = _materialize(step)
-        reached = _materialize(reached.unionByName(step.withColumn("hops", F.lit(hop))))
+        step = rounds.keep(step)
+        reached = rounds.keep(reached.unionByName(step.withColumn("hops", F.lit(hop))))
         frontier = step
+        rounds.release_before([edges, step, reached])
     return reached.where(F.col("hops") >= 1)
 
 
@@ -86,10 +113,11 @@ def connected_groups(
     pairs = rows.where(F.col("source") != F.col("dest")).select(
         F.col("source").alias("a"), F.col("dest").alias("b")
     )
-    edges = _materialize(
+    rounds = _Rounds()
+    edges = rounds.keep(
         pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     )
-    labels = _materialize(nodes.select("node", F.col("node").alias("label")))
+    labels = rounds.keep(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_iterations):
         neighbour_min = (
             edges.join(labels.withColumnRenamed("node", "a"), "a")
@@ -97,20 +125,19 @@ def connected_groups(
             .agg(F.min("label").alias("nmin"))
         )
         lowered = labels.join(neighbour_min, "node", "left").select(
-            "node", F.least("label", "nmin").alias("label")
+            "node", F.col("label").alias("old"), F.least("label", "nmin").alias("label")
         )
         via = lowered.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        jumped = lowered.join(via, "label", "left").select(
-            "node", F.least("label", "jump").alias("label")
-        )
-        jumped = _materialize(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        jumped = rounds.keep(
+            lowered.join(via, "label", "left").select(
+                "node",
+                F.least("label", "jump").alias("label"),
+                (F.least("label", "jump") != F.col("old")).alias("changed"),
+            )
         )
-        labels = jumped
+        changed = jumped.where("changed").limit(1).count()
+        labels = jumped.select("node", "label")
+        rounds.release_before([edges, jumped])
         if changed == 0:
             break
     else:
