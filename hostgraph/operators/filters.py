@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-_MIN_MS = -62135596800000  # 0001-01-01 00:00 UTC
-_MAX_MS = 253402300799999  # 9999-12-31 23:59:59.999 UTC
+HOUR_TEXT_MIN_MS = -62135596800000  # 0001-01-01 00:00 UTC
+HOUR_TEXT_MAX_MS = 253402300799999  # 9999-12-31 23:59:59.999 UTC
 
 
 def hour_text_of(t: int) -> str:
@@ -27,12 +27,12 @@ def filter_hour_partitions(archive: DataFrame, start: int, end: int) -> DataFram
     skipping).  A bound beyond the years the hour text can express is dropped
     (everything on that side matches); ``start > end`` keeps nothing.
     """
-    if start > end or start > _MAX_MS or end < _MIN_MS:
+    if start > end or start > HOUR_TEXT_MAX_MS or end < HOUR_TEXT_MIN_MS:
         return archive.where(F.lit(False))
     condition = F.lit(True)
-    if start >= _MIN_MS:
+    if start >= HOUR_TEXT_MIN_MS:
         condition = condition & (F.col("date") >= F.lit(hour_text_of(start)))
-    if end <= _MAX_MS:
+    if end <= HOUR_TEXT_MAX_MS:
         condition = condition & (F.col("date") <= F.lit(hour_text_of(end)))
     return archive.where(condition)
 

@@ -4,7 +4,8 @@ A watch request asks for a report on one host for the hour of its
 ``requestTime``.  Keys are ``(windowStart, hostname)`` with names compared
 exactly.  Peer sets are computed only for watched keys: the connections are
 first semi-joined to the watched keys, so unwatched hosts never reach the
-peer-set shuffle, and only watched hours are scanned.
+peer-set shuffle, and only watched hours are scanned (the watched hours are
+a short list, one entry per hour, turned into a partition filter).
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hostgraph.functions.hours import hour_start, hour_text
+from hostgraph.functions.hours import hour_start
 from hostgraph.operators.busiest import busiest_of, host_counts
 from hostgraph.operators.connections import orient_connections, with_hour
+from hostgraph.operators.filters import HOUR_TEXT_MAX_MS, HOUR_TEXT_MIN_MS, hour_text_of
 from hostgraph.schemas import NO_COUNT_HOSTNAME
 
 
@@ -57,32 +59,37 @@ def default_report(keys: DataFrame) -> DataFrame:
     )
 
 
-def restrict_to_hours(connections: DataFrame, hours: DataFrame) -> DataFrame:
-    """Connections whose hour is one of ``hours.windowStart``.
+def watched_hours(keys: DataFrame) -> list[int]:
+    """The distinct hour starts of ``keys``: one entry per hour, so the list is
+    bounded by the time span the requests cover, not by their number."""
+    return sorted(int(r[0]) for r in keys.select("windowStart").distinct().collect())
 
-    On the archive the semi join runs on the partition column ``date``, so
-    dynamic partition pruning reads only those hours; the hour list is small
-    and adaptive execution broadcasts it after measuring it.
+
+def restrict_to_hours(connections: DataFrame, hours: list[int]) -> DataFrame:
+    """Connections whose hour is one of ``hours``.
+
+    On the archive the filter is an ``IN`` list on the partition column
+    ``date``: partition pruning on a partitioned archive, row-group skipping
+    on a single file.  Elsewhere it is the same test on the hour of ``time``.
     """
-    wanted = hours.select("windowStart").distinct()
     if "date" in connections.columns:
-        wanted = wanted.select(hour_text("windowStart").alias("date"))
-        return connections.join(wanted, "date", "left_semi")
-    return (
-        with_hour(connections)
-        .join(wanted, "windowStart", "left_semi")
-        .drop("windowStart")
-    )
+        # Hours outside years 1 to 9999 have no hour text and no partition.
+        texts = [hour_text_of(h) for h in hours if HOUR_TEXT_MIN_MS <= h <= HOUR_TEXT_MAX_MS]
+        return connections.where(F.col("date").isin(texts))
+    return connections.where(hour_start("time").isin(hours))
 
 
-def watched_peer_sets(connections: DataFrame, keys: DataFrame) -> DataFrame:
+def watched_peer_sets(
+    connections: DataFrame, keys: DataFrame, hours: list[int] | None = None
+) -> DataFrame:
     """``windowStart, host, inbound, outbound`` for watched keys with traffic.
 
     One pass orients every row both ways; a semi join keeps watched
     ``(hour, host)`` pairs; distinct peers are found before collecting.
     """
     oriented = orient_connections(
-        with_hour(restrict_to_hours(connections, keys)), extra=("windowStart",)
+        with_hour(restrict_to_hours(connections, hours or watched_hours(keys))),
+        extra=("windowStart",),
     )
     watched = keys.select("windowStart", F.col("hostname").alias("host"))
     pairs = (
@@ -145,10 +152,11 @@ def build_report(
     hour has no traffic or ``busiest_direction`` is ``None``.  Unwatched hosts
     get no row; watched idle or unknown hosts do.
     """
-    sets = watched_peer_sets(connections, keys).withColumnRenamed("host", "hostname")
+    hours = watched_hours(keys)
+    sets = watched_peer_sets(connections, keys, hours).withColumnRenamed("host", "hostname")
     report = keys.join(sets, ["windowStart", "hostname"], "left")
     if busiest_direction is not None:
-        hour_rows = restrict_to_hours(connections, keys)
+        hour_rows = restrict_to_hours(connections, hours)
         busiest = busiest_of(host_counts(hour_rows, busiest_direction)).select(
             "windowStart",
             F.struct(F.col("hostname"), F.col("count")).alias("busiest"),
@@ -173,7 +181,9 @@ def idle_watched_hosts(keys: DataFrame, connections: DataFrame) -> DataFrame:
     ``connections``, which separates idle hosts from misspelt or unknown ones.
     """
     active = (
-        orient_connections(with_hour(restrict_to_hours(connections, keys)), extra=("windowStart",))
+        orient_connections(
+            with_hour(restrict_to_hours(connections, watched_hours(keys))), extra=("windowStart",)
+        )
         .select("windowStart", F.col("host").alias("hostname"))
     )
     idle = keys.join(active, ["windowStart", "hostname"], "left_anti")

@@ -166,6 +166,17 @@ def test_busiest_both_counts_self_connection_twice(spark):
     assert best[T] == ("bee", 7)
 
 
+def test_report_with_request_hours_beyond_year_9999(spark):
+    watches = spark.createDataFrame(
+        [(0, T + 5, "bee"), (1, 2**62, "bee"), (2, -(2**62), "ant")],
+        "offset long, requestTime long, hostname string",
+    )
+    rows = {(r["windowStart"], r["hostnameRequest"]): list(r["hostConnected"])
+            for r in report.hourly_report(_log(spark), watches).collect()}
+    assert rows[(T, "bee")] == ["ant", "bee", "cat", "elk"]
+    assert len(rows) == 3 and sum(len(v) for v in rows.values()) == 4
+
+
 def test_idle_watched_hosts(spark):
     watches = spark.createDataFrame(
         [(0, T + 1, "yak"), (1, T + 2 * H, "bee"), (2, T + 3, "bee")],
