@@ -26,6 +26,7 @@ from hostgraph.operators.filters import (
     filter_hour_partitions,
     filter_time_range,
 )
+from hostgraph.operators.range_join import answer_range_requests as answer_range_requests_op
 from hostgraph.operators.range_join import count_range_request_sources
 from hostgraph.plans import lookup, report
 from hostgraph.sources import messages as msg
@@ -131,6 +132,15 @@ def answer_range_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookup.answer_request_batch(requests, archive(spark, tables_dir))
 
 
+def range_requests_outbound(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every range request answered the other way round: the distinct hosts
+    ``hostname`` connected to within the range."""
+    requests = table(spark, tables_dir, "range_requests")
+    return answer_range_requests_op(
+        requests, archive(spark, tables_dir), carry=("offset",), direction="out"
+    ).withColumnRenamed("hostconnected", "hostreached")
+
+
 def publish_range_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Range answers shaped as result-topic messages."""
     return range_result_messages(answer_range_requests(spark, tables_dir))
@@ -227,6 +237,12 @@ def hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.hourly_report(archive(spark, tables_dir), _watch(spark, tables_dir))
 
 
+def hourly_report_busiest_inbound(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly report with the busiest host ranked by connections received."""
+    keys = watch.watch_keys(_watch(spark, tables_dir))
+    return watch.build_report(keys, archive(spark, tables_dir), busiest_direction="in")
+
+
 def hourly_report_static_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.hourly_report_static_watchlist(
         archive(spark, tables_dir), _watch(spark, tables_dir)

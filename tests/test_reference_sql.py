@@ -35,6 +35,8 @@ JOBS = {
     "redelivered_log_messages": jobs.redelivered_log_messages,
     "late_log_messages": jobs.late_log_messages,
     "answer_range_requests": jobs.answer_range_requests,
+    "range_requests_outbound": jobs.range_requests_outbound,
+    "hourly_report_busiest_inbound": jobs.hourly_report_busiest_inbound,
     "approx_distinct_sources_per_request": jobs.approx_distinct_sources_per_request,
     "upstream_hosts_within_hops": lambda s, d: jobs.upstream_hosts_within_hops(
         s, d, target="Tirupo", start=START, end=END, k=3
