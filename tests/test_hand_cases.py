@@ -257,3 +257,22 @@ def test_hll_option_stays_close(spark):
     log = spark.createDataFrame(rows, "time long, source string, dest string")
     row = peers.approx_distinct_peers_hourly(log, rsd=0.01).where(F.col("host") == "hub").collect()[0]
     assert abs(row["approx_in_peers"] - 500) <= 25
+
+
+def test_late_mask_against_a_loop():
+    import numpy as np
+
+    from hostgraph.streaming.grace import late_mask
+
+    rng = np.random.default_rng(7)
+    for _ in range(50):
+        times = rng.integers(-3 * H, 10 * H, size=rng.integers(1, 40)).astype(np.int64)
+        prior = None if rng.random() < 0.5 else int(rng.integers(-3 * H, 10 * H))
+        late, newest = late_mask(times, prior, H, 300000)
+        stream = prior
+        for i, t in enumerate(times):
+            start = int(t) - int(t) % H
+            expected = stream is not None and stream >= start + H + 300000
+            assert bool(late[i]) == expected
+            stream = int(t) if stream is None else max(stream, int(t))
+        assert newest == stream
