@@ -88,11 +88,16 @@ def write_messages(
     mode: str = "append",
 ) -> None:
     """Write ``topic, key, value`` rows to Kafka (when ``kafka_options`` are
-    given) or as message-shaped Parquet files partitioned by topic."""
-    rows = messages.select("topic", "key", "value")
+    given) or as message-shaped Parquet files partitioned by topic; a file
+    mirror also keeps ``partition``, ``offset`` and ``timestamp`` when present,
+    so :func:`hostgraph.sources.messages.read_topic` reads it back whole."""
     if kafka_options is not None:
-        rows.write.format("kafka").options(**kafka_options).save()
+        messages.select("topic", "key", "value").write.format("kafka").options(
+            **kafka_options
+        ).save()
         return
     if path is None:
         raise ValueError("write_messages needs kafka_options or path")
+    kept = [c for c in ("partition", "offset", "timestamp") if c in messages.columns]
+    rows = messages.select(*kept, "key", "value", "topic")
     rows.write.mode(mode).partitionBy("topic").parquet(path)
