@@ -80,20 +80,31 @@ def restrict_to_hours(connections: DataFrame, hours: list[int]) -> DataFrame:
 
 
 def watched_peer_sets(
-    connections: DataFrame, keys: DataFrame, hours: list[int] | None = None
+    connections: DataFrame,
+    keys: DataFrame,
+    hours: list[int] | None = None,
+    names: DataFrame | None = None,
 ) -> DataFrame:
     """``windowStart, host, inbound, outbound`` for watched keys with traffic.
 
     One pass orients every row both ways; a semi join keeps watched
-    ``(hour, host)`` pairs; distinct peers are found before collecting.
+    ``(hour, host)`` pairs; distinct peers are found before collecting.  When
+    every name is watched in every one of ``hours`` (a standing watchlist),
+    pass the distinct ``names`` instead: the semi join then runs on the host
+    alone against that much smaller list.
     """
     oriented = orient_connections(
         with_hour(restrict_to_hours(connections, hours or watched_hours(keys))),
         extra=("windowStart",),
     )
-    watched = keys.select("windowStart", F.col("hostname").alias("host"))
+    if names is not None:
+        watched = names.select(F.col("hostname").alias("host"))
+        on = ["host"]
+    else:
+        watched = keys.select("windowStart", F.col("hostname").alias("host"))
+        on = ["windowStart", "host"]
     pairs = (
-        oriented.join(watched, ["windowStart", "host"], "left_semi")
+        oriented.join(watched, on, "left_semi")
         .select("windowStart", "host", "direction", "peer")
         .distinct()
     )
@@ -142,6 +153,8 @@ def build_report(
     keys: DataFrame,
     connections: DataFrame,
     busiest_direction: str | None = "out",
+    hours: list[int] | None = None,
+    names: DataFrame | None = None,
 ) -> DataFrame:
     """The hourly report for ``keys`` (``windowStart, hostname``).
 
@@ -150,10 +163,13 @@ def build_report(
     hour's busiest host over *all* hosts (``busiest_direction`` as in
     :func:`hostgraph.operators.busiest.host_counts`), or the sentinel when the
     hour has no traffic or ``busiest_direction`` is ``None``.  Unwatched hosts
-    get no row; watched idle or unknown hosts do.
+    get no row; watched idle or unknown hosts do.  ``hours`` and ``names``
+    may be passed when ``keys`` is the product of both (a standing watchlist).
     """
-    hours = watched_hours(keys)
-    sets = watched_peer_sets(connections, keys, hours).withColumnRenamed("host", "hostname")
+    hours = hours if hours is not None else watched_hours(keys)
+    sets = watched_peer_sets(connections, keys, hours, names).withColumnRenamed(
+        "host", "hostname"
+    )
     report = keys.join(sets, ["windowStart", "hostname"], "left")
     if busiest_direction is not None:
         hour_rows = restrict_to_hours(connections, hours)

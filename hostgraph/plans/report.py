@@ -34,12 +34,13 @@ def hourly_report_static_watchlist(connections: DataFrame, watch_requests: DataF
         int(r["windowStart"])
         for r in with_hour(connections).select("windowStart").distinct().collect()
     ]
+    hours = sorted(hours)
     names = watch_requests.select("hostname").distinct()
     keys = names.select(
-        F.explode(F.array(*[F.lit(h).cast("long") for h in sorted(hours)])).alias("windowStart"),
+        F.explode(F.array(*[F.lit(h).cast("long") for h in hours])).alias("windowStart"),
         "hostname",
     )
-    return build_report(keys, connections)
+    return build_report(keys, connections, hours=hours, names=names)
 
 
 def hourly_report_arrival_clock(messages: DataFrame, watch_requests: DataFrame) -> DataFrame:
