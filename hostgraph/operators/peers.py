@@ -119,20 +119,15 @@ def hourly_traffic_volume(connections: DataFrame) -> DataFrame:
     """Per hour: ``connections`` (rows), ``distinct_sources``, ``distinct_dests``
     and ``distinct_pairs``.
 
-    Built from the per-hour edge counts, so each distinct count is a plain
-    count over rows that are already one per pair.
+    One scan: rows are first reduced to the hour's weighted edges (one row
+    per distinct pair, partially aggregated map-side), then a single
+    aggregate per hour sums the weights, counts the pairs and counts distinct
+    senders and receivers among them.
     """
     edges = hourly_edge_counts(connections)
-    per_hour = edges.groupBy("windowStart").agg(
+    return edges.groupBy("windowStart").agg(
         F.sum("connections").cast("long").alias("connections"),
+        F.count_distinct("source").alias("distinct_sources"),
+        F.count_distinct("dest").alias("distinct_dests"),
         F.count(F.lit(1)).alias("distinct_pairs"),
     )
-    sources = edges.select("windowStart", "source").distinct().groupBy("windowStart").agg(
-        F.count(F.lit(1)).alias("distinct_sources")
-    )
-    dests = edges.select("windowStart", "dest").distinct().groupBy("windowStart").agg(
-        F.count(F.lit(1)).alias("distinct_dests")
-    )
-    return per_hour.join(sources, "windowStart").join(dests, "windowStart").select(
-        "windowStart", "connections", "distinct_sources", "distinct_dests", "distinct_pairs"
-    )
