@@ -6,9 +6,13 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and splits
 # skewed partitions from runtime sizes, and all wall-clock rendering is UTC.
+# Scan splits and post-shuffle partitions are sized in bytes, so the number of
+# tasks follows the data volume instead of a fixed partition count.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.optimizer.dynamicPartitionPruning.enabled": "true",

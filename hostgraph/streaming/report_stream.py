@@ -199,7 +199,13 @@ def hourly_report_final(
     write = _batch_writer(output_path)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        write(final_reports(batch), batch_id)
+        # The closed hours are read twice (busiest host, watched rows); keep
+        # them so the micro-batch is computed once.
+        closed = batch.persist()
+        try:
+            write(final_reports(closed), batch_id)
+        finally:
+            closed.unpersist()
 
     return _start(state, "append", emit, checkpoint, trigger, name)
 
