@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hostgraph.functions.once import evaluated_once
+
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
@@ -33,9 +35,9 @@ def connection_payload(value: Column) -> Column:
 def with_connection_payload(df: DataFrame, value: str = "value", alias: str = "p") -> DataFrame:
     """Add ``alias`` = :func:`connection_payload` of column ``value``.
 
-    Three projections: the JSON text is parsed into a VARIANT once, the field
-    types and values are read from it once each, and only then is the reason
-    derived, so no parse or type probe is repeated per row.
+    The JSON text is parsed into a VARIANT once, the field types and values
+    are read from it once each, and only then is the reason derived, so no
+    parse or type probe is repeated per row.
     """
     parsed = df.withColumn("_v", F.try_parse_json(F.col(value)))
     probed = parsed.select(
@@ -49,17 +51,15 @@ def with_connection_payload(df: DataFrame, value: str = "value", alias: str = "p
         F.col("_v").isNull().alias("_unparsed"),
     )
     reason = _reason(F.col(value), F.col("_unparsed"), F.col("_tt"), F.col("_st"), F.col("_dt"))
-    checked = probed.withColumn("_reason", reason)
-    return checked.withColumn(
-        alias,
-        F.struct(
-            F.col("_reason").isNull().alias("valid"),
-            F.col("_reason").alias("reason"),
-            F.col("_time").alias("time"),
-            F.col("_source").alias("source"),
-            F.col("_dest").alias("dest"),
-        ),
-    ).drop("_v", "_tt", "_st", "_dt", "_time", "_source", "_dest", "_unparsed", "_reason")
+    checked = F.struct(
+        reason.isNull().alias("valid"),
+        reason.alias("reason"),
+        F.col("_time").alias("time"),
+        F.col("_source").alias("source"),
+        F.col("_dest").alias("dest"),
+    )
+    # A later filter on ``valid`` must not re-run the parse and probes.
+    return evaluated_once(probed, df.columns, {alias: checked})
 
 
 def _reason(value: Column, unparsed: Column, time_t: Column, source_t: Column, dest_t: Column) -> Column:
