@@ -34,15 +34,19 @@ class _Rounds:
         self.count = 0
         self.held: list[DataFrame] = []
 
-    def keep(self, df: DataFrame) -> DataFrame:
+    def keep(self, df: DataFrame, flag: str | None = None) -> tuple[DataFrame, int]:
+        """Materialize ``df``; returns it with the number of rows where the
+        boolean column ``flag`` is true (the row count when ``flag`` is None),
+        counted by the same job that fills the cache."""
         self.count += 1
+        tally = F.count_if(F.col(flag)) if flag else F.count(F.lit(1))
         if self.count % self.every == 0 and checkpoint_dir(df.sparkSession):
             kept = df.checkpoint(eager=True)
         else:
             kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-            kept.count()
+        counted = kept.agg(tally).first()[0]
         self.held.append(kept)
-        return kept
+        return kept, counted
 
     def release_before(self, keep: list[DataFrame]) -> None:
         live = {id(k) for k in keep}
@@ -75,7 +79,7 @@ def upstream_hosts_within_hops(
     """
     spark = connections.sparkSession
     rounds = _Rounds()
-    edges = rounds.keep(directed_edges(connections, start, end))
+    edges, _ = rounds.keep(directed_edges(connections, start, end))
     reached = spark.createDataFrame([(target, 0)], "host string, hops int")
     frontier = reached.select("host")
     for hop in range(1, k + 1):
@@ -85,10 +89,12 @@ def upstream_hosts_within_hops(
             .distinct()
             .join(reached, "host", "left_anti")
         )
-        step = rounds.keep(step)
-        reached = rounds.keep(reached.unionByName(step.withColumn("hops", F.lit(hop))))
+        step, found = rounds.keep(step)
+        reached, _ = rounds.keep(reached.unionByName(step.withColumn("hops", F.lit(hop))))
         frontier = step
         rounds.release_before([edges, step, reached])
+        if found == 0:
+            break
     return reached.where(F.col("hops") >= 1)
 
 
@@ -114,10 +120,10 @@ def connected_groups(
         F.col("source").alias("a"), F.col("dest").alias("b")
     )
     rounds = _Rounds()
-    edges = rounds.keep(
+    edges, _ = rounds.keep(
         pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     )
-    labels = rounds.keep(nodes.select("node", F.col("node").alias("label")))
+    labels, _ = rounds.keep(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_iterations):
         neighbour_min = (
             edges.join(labels.withColumnRenamed("node", "a"), "a")
@@ -128,14 +134,14 @@ def connected_groups(
             "node", F.col("label").alias("old"), F.least("label", "nmin").alias("label")
         )
         via = lowered.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        jumped = rounds.keep(
+        jumped, changed = rounds.keep(
             lowered.join(via, "label", "left").select(
                 "node",
                 F.least("label", "jump").alias("label"),
                 (F.least("label", "jump") != F.col("old")).alias("changed"),
-            )
+            ),
+            flag="changed",
         )
-        changed = jumped.where("changed").limit(1).count()
         labels = jumped.select("node", "label")
         rounds.release_before([edges, jumped])
         if changed == 0:
