@@ -276,3 +276,38 @@ def test_late_mask_against_a_loop():
             assert bool(late[i]) == expected
             stream = int(t) if stream is None else max(stream, int(t))
         assert newest == stream
+
+
+def test_range_answers_against_brute_force_on_random_logs(spark):
+    import random
+
+    rnd = random.Random(11)
+    hosts = ["a", "b", "c", "A", "d", "é", "é"]
+    times = [rnd.randint(-2 * H, 6 * H) for _ in range(300)] + [50 * 24 * H + 5, -40 * 24 * H]
+    log = [(t, rnd.choice(hosts), rnd.choice(hosts)) for t in times]
+    log += log[:20]
+    boundaries = sorted({t for t, _, _ in log})
+    requests = []
+    for i in range(250):
+        kind = rnd.random()
+        if kind < 0.3:
+            lo = rnd.choice(boundaries)
+            hi = lo + rnd.choice([0, 1, H - 1, H, 3 * H])
+        elif kind < 0.6:
+            lo, hi = sorted(rnd.randint(-3 * H, 7 * H) for _ in range(2))
+        elif kind < 0.8:
+            lo, hi = rnd.randint(-3 * H, 7 * H), rnd.randint(-3 * H, 7 * H)
+        else:
+            lo, hi = -(2**60), 2**60
+        requests.append((i, lo, hi, rnd.choice(hosts + ["zz"])))
+    log_df = with_date(spark.createDataFrame(log, "time long, source string, dest string"))
+    req_df = spark.createDataFrame(
+        requests, "offset long, initDatetime long, endDatetime long, hostname string"
+    )
+    got = {
+        r["offset"]: list(r["hostconnected"])
+        for r in answer_range_requests(req_df, log_df, carry=("offset",)).collect()
+    }
+    for offset, lo, hi, host in requests:
+        expected = sorted({s for t, s, d in log if d == host and lo <= t <= hi})
+        assert got[offset] == expected, (offset, lo, hi, host)
