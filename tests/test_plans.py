@@ -70,3 +70,19 @@ def test_top_k_limits_each_group_before_the_shuffle(spark, data_root):
     conns = jobs.archive(spark, f"{data_root}/sf0.001").select("time", "source", "dest")
     plan = _plan(busiest.top_hosts_per_hour(conns, 10))
     assert "WindowGroupLimit" in plan
+
+
+def test_pruning_never_changes_an_answer(spark, partitioned, data_root):
+    from compare import diff, spark_rows
+
+    tables = f"{data_root}/sf0.001"
+    single = jobs.archive(spark, tables)
+    pruned = scan_archive(spark, partitioned)
+    requests = jobs.table(spark, tables, "range_requests")
+    watches = jobs.table(spark, tables, "watch_requests")
+    for build in (
+        lambda a: answer_range_requests(requests, a, carry=("offset",)),
+        lambda a: report.hourly_report(a, watches),
+        lambda a: lookup.connected_hosts(a, START, END, "Keledu"),
+    ):
+        assert diff(spark_rows(build(single)), spark_rows(build(pruned))) == ""
