@@ -196,11 +196,15 @@ def idle_watched_hosts(keys: DataFrame, connections: DataFrame) -> DataFrame:
     ``ever_seen`` tells whether the name appears as source or dest anywhere in
     ``connections``, which separates idle hosts from misspelt or unknown ones.
     """
+    # Active watched keys first (a semi join that can build on the small key
+    # list), so the anti join never shuffles every active host of the hours.
     active = (
         orient_connections(
             with_hour(restrict_to_hours(connections, watched_hours(keys))), extra=("windowStart",)
         )
         .select("windowStart", F.col("host").alias("hostname"))
+        .join(keys, ["windowStart", "hostname"], "left_semi")
+        .distinct()
     )
     idle = keys.join(active, ["windowStart", "hostname"], "left_anti")
     names = keys.select("hostname").distinct()
