@@ -7,9 +7,11 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hostgraph.schemas import MAX_CALENDAR_MS, MIN_CALENDAR_MS
 
-HOUR_TEXT_MIN_MS = -62135596800000  # 0001-01-01 00:00 UTC
-HOUR_TEXT_MAX_MS = 253402300799999  # 9999-12-31 23:59:59.999 UTC
+
+HOUR_TEXT_MIN_MS = MIN_CALENDAR_MS
+HOUR_TEXT_MAX_MS = MAX_CALENDAR_MS
 
 
 def hour_text_of(t: int) -> str:

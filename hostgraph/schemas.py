@@ -6,6 +6,11 @@ from pyspark.sql import types as T
 
 HOUR_MS = 3_600_000
 DAY_MS = 86_400_000
+# Epoch millis of 0001-01-01 00:00 and 9999-12-31 23:59:59.999 UTC: the instants
+# that have a four-digit hour text and can be turned into timestamps.
+MIN_CALENDAR_MS = -62135596800000
+MAX_CALENDAR_MS = 253402300799999
+
 # Late rows are accepted until stream time passes window end plus this grace.
 GRACE_MS = 300_000
 

@@ -34,12 +34,12 @@ from hostgraph.functions.hours import epoch_millis
 from hostgraph.operators.busiest import busiest_of
 from hostgraph.operators.connections import orient_connections
 from hostgraph.operators.watch import empty_names, no_count
-from hostgraph.schemas import REPORT_TOPIC
+from hostgraph.schemas import MAX_CALENDAR_MS, MIN_CALENDAR_MS, REPORT_TOPIC
 from hostgraph.sources.messages import read_log_messages
 
 # Event times outside these bounds cannot be turned into timestamps.
-_MIN_EVENT_MS = -62135596800000  # 0001-01-01
-_MAX_EVENT_MS = 253402300799999  # 9999-12-31
+_MIN_EVENT_MS = MIN_CALENDAR_MS
+_MAX_EVENT_MS = MAX_CALENDAR_MS
 
 WINDOW = "1 hour"
 GRACE = "5 minutes"
