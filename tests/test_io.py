@@ -77,3 +77,29 @@ def test_message_files_round_trip(spark, scratch_dir):
     assert [(r["partition"], r["offset"], r["time"], r["source"], r["dest"]) for r in parsed] == [
         (0, 1, T, "ant", "bee")
     ]
+
+
+def test_quarantine_writes_one_error_folder_per_input_folder(spark, scratch_dir):
+    lines = spark.createDataFrame(
+        [
+            ("/spool/logs/in/a.txt", 1, "not a log line", None),
+            ("/spool/logs/in/a.txt", 2, f"{T} a b", None),
+            ("/spool/hostnameByTime/in/r.txt", 1, "1 2", None),
+            ("/spool/hostnameAggByHour/in/w.txt", 1, "two names", None),
+        ],
+        "path string, line_no int, line string, file_time timestamp",
+    )
+    out = os.path.join(scratch_dir, "quarantine")
+    spool.quarantine_spool(lines, spool.SpoolLayout.under("/spool"), out)
+    folders = sorted(d for d in os.listdir(out) if d.startswith("folder="))
+    assert folders == [
+        "folder=_spool_hostnameAggByHour_in",
+        "folder=_spool_hostnameByTime_in",
+        "folder=_spool_logs_in",
+    ]
+    bad = {(r["path"], r["line_no"]) for r in spark.read.parquet(out).collect()}
+    assert bad == {
+        ("/spool/logs/in/a.txt", 1),
+        ("/spool/hostnameByTime/in/r.txt", 1),
+        ("/spool/hostnameAggByHour/in/w.txt", 1),
+    }
