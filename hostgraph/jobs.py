@@ -169,42 +169,52 @@ def distinct_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_inbound_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host and hour, the distinct hosts that connected to it."""
     return peers.hourly_peers(_connections(spark, tables_dir), "in")
 
 
 def hourly_outbound_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host and hour, the distinct hosts it connected to."""
     return peers.hourly_peers(_connections(spark, tables_dir), "out")
 
 
 def hourly_busiest_host(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour with traffic, the host that opened the most connections."""
     return busiest.hourly_busiest_host(_connections(spark, tables_dir), "out")
 
 
 def hourly_busiest_host_inbound(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour with traffic, the host that received the most connections."""
     return busiest.hourly_busiest_host(_connections(spark, tables_dir), "in")
 
 
 def hourly_busiest_host_both(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour with traffic, the host in the most connections either way."""
     return busiest.hourly_busiest_host(_connections(spark, tables_dir), "both")
 
 
 def top_hosts_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour, the ten hosts that opened the most connections, ranked."""
     return busiest.top_hosts_per_hour(_connections(spark, tables_dir), 10)
 
 
 def host_hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host and hour, connections and distinct peers each way."""
     return peers.host_hourly_activity(_connections(spark, tables_dir))
 
 
 def hourly_traffic_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour, connections and distinct senders, receivers and pairs."""
     return peers.hourly_traffic_volume(_connections(spark, tables_dir))
 
 
 def hourly_edge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly connection graph as weighted edges."""
     return peers.hourly_edge_counts(_connections(spark, tables_dir))
 
 
 def approx_distinct_peers_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host and hour, distinct peer counts each way without building sets."""
     return peers.approx_distinct_peers_hourly(_connections(spark, tables_dir))
 
 
@@ -216,24 +226,29 @@ def _watch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_watch_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watch requests reduced to one per host and hour."""
     return watch.dedupe_watch_requests(_watch(spark, tables_dir))
 
 
 def default_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The empty report each watched host and hour starts from."""
     return watch.default_report(watch.watch_keys(_watch(spark, tables_dir)))
 
 
 def attach_inbound(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watched keys with their hour's inbound peers."""
     keys = watch.watch_keys(_watch(spark, tables_dir))
     return watch.attach_inbound(keys, archive(spark, tables_dir))
 
 
 def attach_outbound(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watched keys with their hour's outbound peers."""
     keys = watch.watch_keys(_watch(spark, tables_dir))
     return watch.attach_outbound(keys, archive(spark, tables_dir))
 
 
 def hourly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly report of every watched host and hour."""
     return report.hourly_report(archive(spark, tables_dir), _watch(spark, tables_dir))
 
 
@@ -244,22 +259,26 @@ def hourly_report_busiest_inbound(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def hourly_report_static_watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly report of every watched name in every hour with traffic."""
     return report.hourly_report_static_watchlist(
         archive(spark, tables_dir), _watch(spark, tables_dir)
     )
 
 
 def hourly_report_arrival_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly report with hours taken from arrival times."""
     return report.hourly_report_arrival_clock(
         table(spark, tables_dir, "log_messages"), _watch(spark, tables_dir)
     )
 
 
 def publish_hourly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly report shaped as report-topic messages."""
     return report.publish_hourly_reports(archive(spark, tables_dir), _watch(spark, tables_dir))
 
 
 def idle_watched_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watched keys without traffic in their hour, and whether the name exists."""
     keys = watch.watch_keys(_watch(spark, tables_dir))
     return watch.idle_watched_hosts(keys, archive(spark, tables_dir))
 
@@ -268,18 +287,22 @@ def idle_watched_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid connection messages of the log topic."""
     return msg.read_log_messages(table(spark, tables_dir, "log_messages"))
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-topic messages whose payload is not a valid connection."""
     return msg.quarantine_bad_messages(table(spark, tables_dir, "log_messages"))
 
 
 def redelivered_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connection records the topic delivered more than once."""
     return audit.redelivered_log_messages(read_log_messages(spark, tables_dir))
 
 
 def late_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-topic messages that arrived after their hour closed plus grace."""
     return audit.late_log_messages(read_log_messages(spark, tables_dir))
 
 
@@ -300,42 +323,49 @@ def parsed_log_lines(
 def ingest_range_request_files(
     spark: SparkSession, tables_dir: str, spool_root: str = DEFAULT_SPOOL_ROOT
 ) -> DataFrame:
+    """Good lines of the range-request spool folder."""
     return spool.parse_range_request_lines(_lines(spark, tables_dir), _layout(spool_root))
 
 
 def ingest_watch_request_files(
     spark: SparkSession, tables_dir: str, spool_root: str = DEFAULT_SPOOL_ROOT
 ) -> DataFrame:
+    """Good lines of the watch-request spool folder, timed by file."""
     return spool.parse_watch_request_lines(_lines(spark, tables_dir), _layout(spool_root))
 
 
 def quarantine_bad_lines(
     spark: SparkSession, tables_dir: str, spool_root: str = DEFAULT_SPOOL_ROOT
 ) -> DataFrame:
+    """Bad lines of the three spool folders with a reason."""
     return spool.quarantine_bad_lines(_lines(spark, tables_dir), _layout(spool_root))
 
 
 def failed_input_files(
     spark: SparkSession, tables_dir: str, spool_root: str = DEFAULT_SPOOL_ROOT
 ) -> DataFrame:
+    """Spool files holding at least one bad line."""
     return spool.failed_input_files(_lines(spark, tables_dir), _layout(spool_root))
 
 
 def publish_spool_records(
     spark: SparkSession, tables_dir: str, spool_root: str = DEFAULT_SPOOL_ROOT
 ) -> DataFrame:
+    """Good spool records as topic messages."""
     return spool_record_messages(_lines(spark, tables_dir), _layout(spool_root))
 
 
 def hourly_report_from_files(
     spark: SparkSession, tables_dir: str, spool_root: str = DEFAULT_SPOOL_ROOT
 ) -> DataFrame:
+    """The hourly report straight from spool files."""
     return report.hourly_report_from_files(_lines(spark, tables_dir), _layout(spool_root))
 
 
 def answer_range_request_files(
     spark: SparkSession, tables_dir: str, spool_root: str = DEFAULT_SPOOL_ROOT
 ) -> DataFrame:
+    """Range-request spool lines answered against the archive."""
     return lookup.answer_range_request_files(
         _lines(spark, tables_dir), _layout(spool_root), archive(spark, tables_dir)
     )
@@ -347,10 +377,12 @@ def answer_range_request_files(
 def upstream_hosts_within_hops(
     spark: SparkSession, tables_dir: str, *, target: str, start: int, end: int, k: int = 3
 ) -> DataFrame:
+    """Hosts reaching ``target`` through at most ``k`` connections in the range."""
     return graph.upstream_hosts_within_hops(archive(spark, tables_dir), target, start, end, k)
 
 
 def host_connected_groups(
     spark: SparkSession, tables_dir: str, *, start: int, end: int
 ) -> DataFrame:
+    """Connected groups of hosts linked by connections in the range."""
     return graph.connected_groups(archive(spark, tables_dir), start, end)
