@@ -123,7 +123,13 @@ def connected_groups(
     edges, _ = rounds.keep(
         pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     )
-    labels, _ = rounds.keep(nodes.select("node", F.col("node").alias("label")))
+    # Start from the smallest of each node and its direct neighbours.
+    nearest = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("nmin"))
+    labels, _ = rounds.keep(
+        nodes.join(nearest, "node", "left").select(
+            "node", F.least(F.col("node"), F.col("nmin")).alias("label")
+        )
+    )
     for _ in range(max_iterations):
         neighbour_min = (
             edges.join(labels.withColumnRenamed("node", "a"), "a")
