@@ -11,15 +11,22 @@ no row is buffered and the rule is applied exactly, message by message.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from hostgraph.schemas import GRACE_MS, HOUR_MS
 
+# The per-partition function runs in Python workers on the executors; shipping
+# this module's helpers with it by value means executors need no installed
+# copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _INT64_MAX = np.iinfo(np.int64).max
 
 
