@@ -311,3 +311,30 @@ def test_range_answers_against_brute_force_on_random_logs(spark):
     for offset, lo, hi, host in requests:
         expected = sorted({s for t, s, d in log if d == host and lo <= t <= hi})
         assert got[offset] == expected, (offset, lo, hi, host)
+
+
+def test_multi_day_range_answers_against_brute_force(spark):
+    import random
+
+    rnd = random.Random(23)
+    day = 24 * H
+    hosts = ["a", "b", "c", "d"]
+    times = [rnd.randint(-3 * day, 5 * day) for _ in range(400)]
+    times += [0, day - 1, day, 2 * day - 1, -day]
+    log = [(t, rnd.choice(hosts), rnd.choice(hosts)) for t in times]
+    requests = []
+    for i in range(200):
+        lo = rnd.choice([rnd.randint(-4 * day, 5 * day), rnd.randint(-3, 4) * day, rnd.randint(-3, 4) * day - 1])
+        hi = lo + rnd.choice([rnd.randint(0, 4 * day), day, day - 1, 2 * day, rnd.randint(0, 3) * H])
+        requests.append((i, lo, hi, rnd.choice(hosts)))
+    log_df = with_date(spark.createDataFrame(log, "time long, source string, dest string"))
+    req_df = spark.createDataFrame(
+        requests, "offset long, initDatetime long, endDatetime long, hostname string"
+    )
+    got = {
+        r["offset"]: list(r["hostconnected"])
+        for r in answer_range_requests(req_df, log_df, carry=("offset",)).collect()
+    }
+    for offset, lo, hi, host in requests:
+        expected = sorted({s for t, s, d in log if d == host and lo <= t <= hi})
+        assert got[offset] == expected, (offset, lo, hi, host)
