@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hostgraph.operators.filters import filter_time_range
-from hostgraph.session import checkpoint_dir
-
+from hostgraph.session import checkpoint_dir, written_once
 
 CHECKPOINT_EVERY = 4
 
@@ -98,63 +97,69 @@ def upstream_hosts_within_hops(
     return reached.where(F.col("hops") >= 1)
 
 
-def connected_groups(
-    connections: DataFrame, start: int, end: int, max_iterations: int = 100
-) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph given as edges ``a, b`` of
+    any one comparable type: ``node, component``, the component being named by
+    its smallest node.
+
+    Only nodes with an edge to another node are returned; self-edges, repeats
+    and edges with a null end change nothing.
+
+    Alternates two steps that re-hang edges until every component is a star
+    around its smallest node.  *Large-star* links each node's larger neighbours
+    to the smallest node it knows; *small-star* does the same for its smaller
+    neighbours.  Chains halve each round, so the number of rounds grows with the
+    logarithm of the longest one and needs no limit.  The number of edges never
+    grows, and each round is a distributed join and aggregate whose result is
+    written once to the checkpoint folder.
+    """
+    a, b = F.col("a"), F.col("b")
+    links = edges.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
+    links = written_once(links.distinct())
+    shape = _fingerprint(links)
+    while True:
+        around = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = around.groupBy("u").agg(F.min("v").alias("m"))
+        lowest = lowest.select("u", F.least("u", "m").alias("m"))
+        large = (
+            around.where(F.col("v") > F.col("u"))
+            .join(lowest, "u")
+            .select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .distinct()
+        )
+        lowest = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = (
+            large.join(lowest, "u")
+            .where(F.col("v") != F.col("m"))
+            .select(F.col("v").alias("u"), F.col("m").alias("v"))
+        )
+        links = written_once(small.unionByName(lowest.withColumnRenamed("m", "v")).distinct())
+        before, shape = shape, _fingerprint(links)
+        if shape == before:
+            break
+    hubs = links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(hubs)
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Number and combined hash of the edges: equal when a round changed nothing."""
+    return tuple(links.agg(F.count("u"), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
+def connected_groups(connections: DataFrame, start: int, end: int) -> DataFrame:
     """Connected components of the undirected graph of connections in the range:
     ``host, component, component_size``.
 
     ``component`` is the smallest host name (binary order) of the component.
     Every host seen in the range is a node, including hosts seen only in
     self-connections (a component of size 1).
-
-    Min-label propagation with pointer jumping: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label; labels only shrink and stay inside the component, and the loop ends
-    when no label changes (at most ``max_iterations`` rounds, an error
-    otherwise, since a partial labelling would be wrong).
     """
     rows = filter_time_range(connections, start, end)
-    nodes = rows.select(F.explode(F.array("source", "dest")).alias("node")).distinct()
-    pairs = rows.where(F.col("source") != F.col("dest")).select(
-        F.col("source").alias("a"), F.col("dest").alias("b")
-    )
-    rounds = _Rounds()
-    edges, _ = rounds.keep(
-        pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    )
-    # Start from the smallest of each node and its direct neighbours.
-    nearest = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("nmin"))
-    labels, _ = rounds.keep(
-        nodes.join(nearest, "node", "left").select(
-            "node", F.least(F.col("node"), F.col("nmin")).alias("label")
-        )
-    )
-    for _ in range(max_iterations):
-        neighbour_min = (
-            edges.join(labels.withColumnRenamed("node", "a"), "a")
-            .groupBy(F.col("b").alias("node"))
-            .agg(F.min("label").alias("nmin"))
-        )
-        lowered = labels.join(neighbour_min, "node", "left").select(
-            "node", F.col("label").alias("old"), F.least("label", "nmin").alias("label")
-        )
-        via = lowered.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        jumped, changed = rounds.keep(
-            lowered.join(via, "label", "left").select(
-                "node",
-                F.least("label", "jump").alias("label"),
-                (F.least("label", "jump") != F.col("old")).alias("changed"),
-            ),
-            flag="changed",
-        )
-        labels = jumped.select("node", "label")
-        rounds.release_before([edges, jumped])
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("host"), F.col("label").alias("component"), "component_size"
+    pairs = rows.select(F.col("source").alias("a"), F.col("dest").alias("b")).distinct()
+    pairs = written_once(pairs)
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    labels = nodes.join(connected_components(pairs), "node", "left").select(
+        F.col("node").alias("host"), F.coalesce("component", "node").alias("component")
     )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select("host", "component", "component_size")

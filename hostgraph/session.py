@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and splits
 # skewed partitions from runtime sizes, and all wall-clock rendering is UTC.
@@ -57,3 +59,15 @@ def reuse_once_computed(df):
     if checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df
+
+
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and written to the shared checkpoint folder, so that
+    later reads neither repeat the work nor depend on one executor's disk.
+
+    The folder is the one the cluster names in ``spark.checkpoint.dir``.  Only
+    where a session has none, as on a single machine, a temporary one is set.
+    """
+    if not checkpoint_dir(df.sparkSession):
+        df.sparkSession.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hostgraph-checkpoint-"))
+    return df.checkpoint(eager=True)

@@ -1,6 +1,8 @@
 """Small hand-worked inputs with their expected answers, plus laws between jobs."""
 
 import json
+import random
+
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -338,3 +340,13 @@ def test_multi_day_range_answers_against_brute_force(spark):
     for offset, lo, hi, host in requests:
         expected = sorted({s for t, s, d in log if d == host and lo <= t <= hi})
         assert got[offset] == expected, (offset, lo, hi, host)
+
+
+def test_long_chain_is_one_component(spark):
+    names = [f"h{i:04d}" for i in range(300)]
+    random.Random(3).shuffle(names)
+    edges = spark.createDataFrame(
+        [*zip(names, names[1:]), ("x", "x"), ("y", None), ("q", "p"), ("p", "q")], "a string, b string"
+    )
+    found = {r.node: r.component for r in graph.connected_components(edges).collect()}
+    assert found == {**dict.fromkeys(names, "h0000"), "p": "p", "q": "p"}
