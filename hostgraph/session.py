@@ -61,13 +61,17 @@ def reuse_once_computed(df):
     return df
 
 
-def written_once(df: DataFrame) -> DataFrame:
-    """``df`` computed now and written to the shared checkpoint folder, so that
-    later reads neither repeat the work nor depend on one executor's disk.
+def scratch_folder(spark: SparkSession) -> str:
+    """The shared folder for intermediate results: the one that the cluster names in
+    ``spark.checkpoint.dir``.  Only where a session has none, as on a single
+    machine, a temporary one is set."""
+    if not checkpoint_dir(spark):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hostgraph-checkpoint-"))
+    return checkpoint_dir(spark)
+
 
-    The folder is the one the cluster names in ``spark.checkpoint.dir``.  Only
-    where a session has none, as on a single machine, a temporary one is set.
-    """
-    if not checkpoint_dir(df.sparkSession):
-        df.sparkSession.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hostgraph-checkpoint-"))
+def written_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and written to the shared folder, so that later reads
+    neither repeat the work nor depend on one executor's disk."""
+    scratch_folder(df.sparkSession)
     return df.checkpoint(eager=True)
