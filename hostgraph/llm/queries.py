@@ -11,9 +11,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostgraph.llm.language import identify_languages, train_languages
+from hostgraph.llm.mixing import mix_sources
 from hostgraph.llm.packing import pack_documents
+from hostgraph.llm.sharding import shard_documents
 from hostgraph.llm.simhash import near_duplicates
 from hostgraph.llm.token_files import read_token_files, write_token_files
+from hostgraph.llm.url_rules import Rule, judge_urls
 from hostgraph.session import scratch_folder
 
 
@@ -56,3 +60,46 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
     """Documents grouped by SimHash fingerprints of three-word shingles that differ in
     at most two bits."""
     return near_duplicates(_table(spark, tables_dir, "documents"), width=3, most=2)
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources at weights 1, 2, 3 takes."""
+    mix = mix_sources(_table(spark, tables_dir, "documents"), weights=(1, 2, 3), most=3)
+    return mix.select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+    )
+
+
+def even_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents in 40 shards of nearly equal bytes, equal texts together."""
+    placed = shard_documents(_table(spark, tables_dir, "documents"), shards=40)
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's URL allowed or blocked, by listed rules or by what they teach."""
+    rules = [
+        Rule("block", "net"),
+        Rule("allow", "example.net", "/en/"),
+        Rule("block", "example.com", "/de/"),
+        Rule("allow", "org", "/fr/"),
+    ]
+    return judge_urls(_table(spark, tables_dir, "pages"), rules)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learnt from the labels of four fifths of them;
+    ``held_out`` marks the rest."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    network = train_languages(docs.where(~held_out).select("lang", "text"))
+    found = identify_languages(docs, network)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
