@@ -6,10 +6,12 @@ import sys
 from array import array
 from types import ModuleType
 
-#: Words remembered by each Python worker, about 120 MB; then it starts anew.
-REMEMBERED_WORDS = 500_000
+#: Words remembered by each Python worker, about 200 MB; then it starts anew.
+REMEMBERED_WORDS = 1_000_000
 #: Longer pieces are encoded each time, so one odd text cannot fill the memory.
 LONGEST_REMEMBERED = 48
+#: From here on, Unicode versions may differ on what is a letter.
+FIRST_UNSURE = "\u0250"
 
 
 class _Words(dict):
@@ -18,11 +20,17 @@ class _Words(dict):
     def __init__(self, encode, before: str):
         super().__init__()
         self.encode, self.before = encode, before
+        self.marks = {mark: encode(mark) for mark in ".,"}
 
     def __missing__(self, piece: str) -> bytes:
         if not piece or piece[0].isspace() or piece[-1].isspace():
             raise ValueError("not a word between single spaces")
-        ids = self.encode(self.before + piece)
+        stem = piece[:-1]
+        if piece[-1] in self.marks and stem[-1:].isalpha() and stem[-1:] < FIRST_UNSURE:
+            # Letters and the mark after them never share a token.
+            ids = self[stem] + self.marks[piece[-1]]
+        else:
+            ids = self.encode(self.before + piece)
         if len(piece) <= LONGEST_REMEMBERED:
             self[piece] = ids
         return ids
