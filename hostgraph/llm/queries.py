@@ -11,8 +11,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hostgraph.llm.exact_search import largest_products
 from hostgraph.llm.language import identify_languages, train_languages
 from hostgraph.llm.mixing import mix_sources
+from hostgraph.llm.neighbours import nearest_neighbours
 from hostgraph.llm.packing import pack_documents
 from hostgraph.llm.sharding import shard_documents
 from hostgraph.llm.simhash import near_duplicates
@@ -103,3 +105,13 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     network = train_languages(docs.where(~held_out).select("lang", "text"))
     found = identify_languages(docs, network)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def exact_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 largest inner products, in units of 1/256 a component, of every fiftieth embedding."""
+    return largest_products(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def close_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 nearest embeddings by cosine, found by graph search, of every fiftieth one."""
+    return nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
