@@ -16,6 +16,7 @@ from hostgraph.llm.language import identify_languages, train_languages
 from hostgraph.llm.mixing import mix_sources
 from hostgraph.llm.neighbours import nearest_neighbours
 from hostgraph.llm.packing import pack_documents
+from hostgraph.llm.personal_data import KINDS, find_personal_data, written_spans
 from hostgraph.llm.sharding import shard_documents
 from hostgraph.llm.simhash import near_duplicates
 from hostgraph.llm.token_files import read_token_files, write_token_files
@@ -115,3 +116,16 @@ def exact_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def close_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5 nearest embeddings by cosine, found by graph search, of every fiftieth one."""
     return nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a checksum of the places of what is
+    found by its form, and all places, those of revealing words included."""
+    found = find_personal_data(_table(spark, tables_dir, "documents"))
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *(of_kind(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(written_spans(F.col("spans")).cast("binary"), 256).alias("base_sha256"),
+        written_spans(F.concat("spans", "terms")).alias("spans"),
+    )
