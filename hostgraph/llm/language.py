@@ -154,8 +154,8 @@ def identify_languages(
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, TOGETHER):
-                ids, texts = (c.to_pylist() for c in batch.slice(at, TOGETHER).columns)
-                found = judge(texts) if network.languages else [(UNKNOWN, 0.0)] * len(ids)
+                ids, texts = batch.slice(at, TOGETHER).columns
+                found = judge(texts.to_pylist()) if network.languages else [(UNKNOWN, 0.0)] * len(ids)
                 yield batch_of((ids, *zip(*found)), arrow)
 
     text = F.col(text_col)
