@@ -8,7 +8,7 @@ from hostgraph.functions.hours import (
     hour_window,
 )
 from hostgraph.functions.lines import split_fields, is_int64_text
-from hostgraph.functions.payloads import connection_payload
+from hostgraph.functions.payloads import with_connection_payload
 
 __all__ = [
     "epoch_millis",
@@ -18,5 +18,5 @@ __all__ = [
     "hour_window",
     "split_fields",
     "is_int64_text",
-    "connection_payload",
+    "with_connection_payload",
 ]

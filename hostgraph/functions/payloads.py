@@ -23,23 +23,27 @@ def _field_type(v: Column, name: str) -> Column:
     return F.coalesce(F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant")), F.lit("VOID"))
 
 
-def connection_payload(value: Column) -> Column:
-    """Parse ``value`` into ``struct(valid, reason, time, source, dest)``.
+def _only_value(value: Column) -> Column:
+    """The JSON text as a VARIANT; null if it is malformed or anything follows the value.
 
-    ``reason`` is NULL for valid payloads and a short text otherwise.  Prefer
-    :func:`with_connection_payload` on a DataFrame, which parses once.
+    The parser stops after the first value.  So the text is parsed as the first of two
+    array elements, and the second, a hash of the text, must follow it directly.
     """
-    return _checked(value, F.try_parse_json(value))
+    mark = F.xxhash64(value)
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark, F.variant_get(pair, "$[0]", "variant"))
 
 
 def with_connection_payload(df: DataFrame, value: str = "value", alias: str = "p") -> DataFrame:
-    """Add ``alias`` = :func:`connection_payload` of column ``value``.
+    """Add ``alias`` = ``struct(valid, reason, time, source, dest)`` read from ``value``.
+
+    ``reason`` is NULL for valid payloads and a short text otherwise.
 
     The JSON text is parsed into a VARIANT once, the field types and values
     are read from it once each, and only then is the reason derived, so no
     parse or type probe is repeated per row.
     """
-    parsed = df.withColumn("_v", F.try_parse_json(F.col(value)))
+    parsed = df.withColumn("_v", _only_value(F.col(value)))
     probed = parsed.select(
         "*",
         _field_type(F.col("_v"), "time").alias("_tt"),
@@ -63,11 +67,10 @@ def with_connection_payload(df: DataFrame, value: str = "value", alias: str = "p
 
 
 def _reason(value: Column, unparsed: Column, time_t: Column, source_t: Column, dest_t: Column) -> Column:
-    trimmed = F.trim(value)
     return (
         F.when(value.isNull(), F.lit("null payload"))
         .when(
-            unparsed | ~trimmed.startswith("{") | ~trimmed.endswith("}"),
+            unparsed | ~value.rlike(r"^[ \t\r\n]*\{"),
             F.lit("not a single JSON object"),
         )
         .when(time_t == "VOID", F.lit("time missing or null"))
@@ -77,20 +80,3 @@ def _reason(value: Column, unparsed: Column, time_t: Column, source_t: Column, d
         .when(dest_t == "VOID", F.lit("dest missing or null"))
         .when(dest_t != "STRING", F.concat(F.lit("dest is "), dest_t))
     )
-
-
-def _checked(value: Column, v: Column) -> Column:
-    reason = _reason(
-        value,
-        v.isNull(),
-        _field_type(v, "time"),
-        _field_type(v, "source"),
-        _field_type(v, "dest"),
-    )
-    return F.struct(
-        reason.isNull().alias("valid"),
-        reason.alias("reason"),
-        F.try_variant_get(v, "$.time", "bigint").alias("time"),
-        F.try_variant_get(v, "$.source", "string").alias("source"),
-        F.try_variant_get(v, "$.dest", "string").alias("dest"),
-    )

@@ -92,13 +92,14 @@ def late_log_messages(
         .withColumn("stream_time", F.greatest("local", "carry"))
         .withColumn("windowStart", window_start)
     )
-    window_end = F.col("windowStart") + F.lit(window_ms)
-    return scanned.where(F.col("stream_time") >= window_end + F.lit(grace_ms)).select(
+    # Windows that end after the largest BIGINT are never over.
+    window_end = F.try_add(F.col("windowStart"), F.lit(window_ms))
+    return scanned.where(F.col("stream_time") >= F.try_add(window_end, F.lit(grace_ms))).select(
         "partition",
         "offset",
         "time",
         "windowStart",
-        (F.col("stream_time") - window_end).alias("lateness"),
+        F.try_subtract(F.col("stream_time"), window_end).alias("lateness"),
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hostgraph.functions.hours import hour_start
 from hostgraph.operators.busiest import busiest_of, host_counts
 from hostgraph.operators.connections import orient_connections, with_hour
-from hostgraph.operators.filters import HOUR_TEXT_MAX_MS, HOUR_TEXT_MIN_MS, hour_text_of
+from hostgraph.operators.filters import HOUR_TEXT_MAX_MS, HOUR_TEXT_MIN_MS, beyond_calendar, hour_text_of
 from hostgraph.schemas import NO_COUNT_HOSTNAME
 
 
@@ -62,7 +62,8 @@ def default_report(keys: DataFrame) -> DataFrame:
 def watched_hours(keys: DataFrame) -> list[int]:
     """The distinct hour starts of ``keys``: one entry per hour, so the list is
     bounded by the time span the requests cover, not by their number."""
-    return sorted(int(r[0]) for r in keys.select("windowStart").distinct().collect())
+    hours = keys.select("windowStart").where("windowStart is not null").distinct()
+    return sorted(int(r[0]) for r in hours.collect())
 
 
 def restrict_to_hours(connections: DataFrame, hours: list[int]) -> DataFrame:
@@ -73,9 +74,12 @@ def restrict_to_hours(connections: DataFrame, hours: list[int]) -> DataFrame:
     on a single file.  Elsewhere it is the same test on the hour of ``time``.
     """
     if "date" in connections.columns:
-        # Hours outside years 1 to 9999 have no hour text and no partition.
         texts = [hour_text_of(h) for h in hours if HOUR_TEXT_MIN_MS <= h <= HOUR_TEXT_MAX_MS]
-        return connections.where(F.col("date").isin(texts))
+        wanted = F.col("date").isin(texts)
+        if len(texts) < len(hours):
+            far = [h for h in hours if not HOUR_TEXT_MIN_MS <= h <= HOUR_TEXT_MAX_MS]
+            wanted = wanted | (beyond_calendar(F.col("date")) & hour_start("time").isin(far))
+        return connections.where(wanted)
     return connections.where(hour_start("time").isin(hours))
 
 
