@@ -9,7 +9,9 @@ Each job takes ``(spark, tables_dir)`` and reads the tables it needs from
 * ``spool_lines`` - lines of the files dropped in the spool folders.
 * ``range_requests`` / ``watch_requests`` - the request topics, typed.
 
-Jobs return DataFrames; nothing is collected.  Jobs with parameters (a host,
+Jobs return DataFrames; nothing is collected.  Jobs that publish messages or set bad
+input aside write files into a new folder per run, below ``output_root`` or else the
+session's shared scratch folder.  Jobs with parameters (a host,
 a time range) take them as keyword arguments after ``tables_dir``.
 """
 
@@ -32,7 +34,13 @@ from hostgraph.plans import lookup, report
 from hostgraph.sources import messages as msg
 from hostgraph.sources import spool
 from hostgraph.sources.archive import archive_hour_span, scan_archive
-from hostgraph.sources.sinks import range_result_messages, spool_record_messages
+from hostgraph.session import run_folder
+from hostgraph.sources.sinks import (
+    published,
+    range_result_messages,
+    spool_record_messages,
+    with_result_message,
+)
 
 # Where the three input folders live below the spool root.
 DEFAULT_SPOOL_ROOT = "/spool"
@@ -141,9 +149,12 @@ def range_requests_outbound(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumnRenamed("hostconnected", "hostreached")
 
 
-def publish_range_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Range answers shaped as result-topic messages."""
-    return range_result_messages(answer_range_requests(spark, tables_dir))
+def publish_range_results(
+    spark: SparkSession, tables_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Range answers published as result-topic messages, read back from the files."""
+    messages = range_result_messages(answer_range_requests(spark, tables_dir))
+    return published(messages, run_folder(spark, "range-results", output_root))
 
 
 def approx_distinct_sources_per_request(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -272,9 +283,12 @@ def hourly_report_arrival_clock(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-def publish_hourly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hourly report shaped as report-topic messages."""
-    return report.publish_hourly_reports(archive(spark, tables_dir), _watch(spark, tables_dir))
+def publish_hourly_reports(
+    spark: SparkSession, tables_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """The hourly report published as report-topic messages, read back from the files."""
+    messages = report.publish_hourly_reports(archive(spark, tables_dir), _watch(spark, tables_dir))
+    return published(messages, run_folder(spark, "hourly-reports", output_root))
 
 
 def idle_watched_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,11 +300,19 @@ def idle_watched_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- topic messages ------------------------------------------------------------
 
 
-def read_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid connection messages of the log topic."""
+def _log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.read_log_messages(table(spark, tables_dir, "log_messages"))
 
 
+def read_log_messages(
+    spark: SparkSession, tables_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Valid connection messages of the log topic; invalid ones are set aside."""
+    bad = quarantine_bad_messages(spark, tables_dir)
+    bad.write.parquet(run_folder(spark, "bad-messages", output_root))
+    return _log_messages(spark, tables_dir)
+
+
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-topic messages whose payload is not a valid connection."""
     return msg.quarantine_bad_messages(table(spark, tables_dir, "log_messages"))
@@ -298,12 +320,12 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def redelivered_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connection records the topic delivered more than once."""
-    return audit.redelivered_log_messages(read_log_messages(spark, tables_dir))
+    return audit.redelivered_log_messages(_log_messages(spark, tables_dir))
 
 
 def late_log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-topic messages that arrived after their hour closed plus grace."""
-    return audit.late_log_messages(read_log_messages(spark, tables_dir))
+    return audit.late_log_messages(_log_messages(spark, tables_dir))
 
 
 # --- spool files ---------------------------------------------------------------
@@ -320,25 +342,53 @@ def parsed_log_lines(
     return spool.parse_log_lines(_lines(spark, tables_dir), _layout(spool_root))
 
 
+def _set_aside(
+    spark: SparkSession,
+    tables_dir: str,
+    spool_root: str,
+    output_root: str | None,
+    *folders: str,
+) -> str:
+    """Writes the bad lines of the named input folders of the layout, or of all three,
+    into error folders; returns where those lie."""
+    layout = _layout(spool_root)
+    path = run_folder(spark, "bad-lines", output_root)
+    chosen = tuple(getattr(layout, f) for f in folders) or None
+    spool.quarantine_spool(_lines(spark, tables_dir), layout, path, chosen)
+    return path
+
+
 def ingest_range_request_files(
-    spark: SparkSession, tables_dir: str, spool_root: str = DEFAULT_SPOOL_ROOT
+    spark: SparkSession,
+    tables_dir: str,
+    spool_root: str = DEFAULT_SPOOL_ROOT,
+    output_root: str | None = None,
 ) -> DataFrame:
-    """Good lines of the range-request spool folder."""
+    """Good lines of the range-request spool folder; bad ones are set aside."""
+    _set_aside(spark, tables_dir, spool_root, output_root, "range_requests")
     return spool.parse_range_request_lines(_lines(spark, tables_dir), _layout(spool_root))
 
 
 def ingest_watch_request_files(
-    spark: SparkSession, tables_dir: str, spool_root: str = DEFAULT_SPOOL_ROOT
+    spark: SparkSession,
+    tables_dir: str,
+    spool_root: str = DEFAULT_SPOOL_ROOT,
+    output_root: str | None = None,
 ) -> DataFrame:
-    """Good lines of the watch-request spool folder, timed by file."""
+    """Good lines of the watch-request spool folder, timed by file; bad ones are set aside."""
+    _set_aside(spark, tables_dir, spool_root, output_root, "watch_requests")
     return spool.parse_watch_request_lines(_lines(spark, tables_dir), _layout(spool_root))
 
 
 def quarantine_bad_lines(
-    spark: SparkSession, tables_dir: str, spool_root: str = DEFAULT_SPOOL_ROOT
+    spark: SparkSession,
+    tables_dir: str,
+    spool_root: str = DEFAULT_SPOOL_ROOT,
+    output_root: str | None = None,
 ) -> DataFrame:
-    """Bad lines of the three spool folders with a reason."""
-    return spool.quarantine_bad_lines(_lines(spark, tables_dir), _layout(spool_root))
+    """Bad lines of the three spool folders with a reason, read back from the error
+    folders that they are written to."""
+    return spool.read_quarantine(spark, _set_aside(spark, tables_dir, spool_root, output_root))
 
 
 def failed_input_files(
@@ -349,26 +399,43 @@ def failed_input_files(
 
 
 def publish_spool_records(
-    spark: SparkSession, tables_dir: str, spool_root: str = DEFAULT_SPOOL_ROOT
+    spark: SparkSession,
+    tables_dir: str,
+    spool_root: str = DEFAULT_SPOOL_ROOT,
+    output_root: str | None = None,
 ) -> DataFrame:
-    """Good spool records as topic messages."""
-    return spool_record_messages(_lines(spark, tables_dir), _layout(spool_root))
+    """Good spool records published as topic messages, read back from the files; bad
+    lines are set aside."""
+    _set_aside(spark, tables_dir, spool_root, output_root)
+    messages = spool_record_messages(_lines(spark, tables_dir), _layout(spool_root))
+    return published(messages, run_folder(spark, "spool-records", output_root))
 
 
 def hourly_report_from_files(
-    spark: SparkSession, tables_dir: str, spool_root: str = DEFAULT_SPOOL_ROOT
+    spark: SparkSession,
+    tables_dir: str,
+    spool_root: str = DEFAULT_SPOOL_ROOT,
+    output_root: str | None = None,
 ) -> DataFrame:
-    """The hourly report straight from spool files."""
+    """The hourly report straight from spool files; bad lines are set aside."""
+    _set_aside(spark, tables_dir, spool_root, output_root, "logs", "watch_requests")
     return report.hourly_report_from_files(_lines(spark, tables_dir), _layout(spool_root))
 
 
 def answer_range_request_files(
-    spark: SparkSession, tables_dir: str, spool_root: str = DEFAULT_SPOOL_ROOT
+    spark: SparkSession,
+    tables_dir: str,
+    spool_root: str = DEFAULT_SPOOL_ROOT,
+    output_root: str | None = None,
 ) -> DataFrame:
-    """Range-request spool lines answered against the archive."""
-    return lookup.answer_range_request_files(
+    """Range-request spool lines answered against the archive.  Answers are published
+    as messages keyed by the request and read back; bad lines are set aside."""
+    _set_aside(spark, tables_dir, spool_root, output_root, "range_requests")
+    answers = lookup.answer_range_request_files(
         _lines(spark, tables_dir), _layout(spool_root), archive(spark, tables_dir)
     )
+    messages = with_result_message(answers)
+    return published(messages, run_folder(spark, "range-results", output_root)).select(*answers.columns)
 
 
 # --- graph -------------------------------------------------------------------

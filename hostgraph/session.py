@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,6 +71,11 @@ def scratch_folder(spark: SparkSession) -> str:
     return checkpoint_dir(spark)
 
 
+def run_folder(spark: SparkSession, label: str, root: str | None = None) -> str:
+    """A new folder for what one run writes, below ``root`` or else the shared scratch folder."""
+    return f"{(root or scratch_folder(spark)).rstrip('/')}/{label}-{uuid.uuid4()}"
+
+
 def written_once(df: DataFrame) -> DataFrame:
     """``df`` computed now and written to the shared folder, so that later reads
     neither repeat the work nor depend on one executor's disk."""

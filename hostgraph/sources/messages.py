@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostgraph.functions.hours import as_instants
+from hostgraph.functions.hours import as_instants, epoch_millis
 from hostgraph.functions.payloads import with_connection_payload
 from hostgraph.schemas import MESSAGE_FILE
 
@@ -102,14 +102,22 @@ def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
 
 def read_watch_messages(messages: DataFrame) -> DataFrame:
     """Typed watch requests from their topic: ``offset, timestamp, requestTime,
-    hostname`` (payload ``{"hostname": ..., "requestTime": ...}``); payloads
-    missing either field are left out."""
+    hostname`` (payload ``{"hostname": ..., "requestTime": ...}``).
+
+    A request without a time is for the hour in which it arrived.  Payloads without
+    a hostname, or with a time that is no number, are left out."""
     p = F.from_json(F.col("value"), "hostname STRING, requestTime BIGINT")
+    untimed = F.get_json_object("value", "$.requestTime").isNull()
     return (
         as_instants(messages)
-        .select("offset", "timestamp", p.alias("p"))
-        .where(F.col("p.hostname").isNotNull() & F.col("p.requestTime").isNotNull())
-        .select("offset", "timestamp", "p.requestTime", "p.hostname")
+        .select("offset", "timestamp", p.alias("p"), untimed.alias("untimed"))
+        .select(
+            "offset",
+            "timestamp",
+            F.when(F.col("untimed"), epoch_millis("timestamp")).otherwise(F.col("p.requestTime")).alias("requestTime"),
+            "p.hostname",
+        )
+        .where("hostname is not null and requestTime is not null")
     )
 
 

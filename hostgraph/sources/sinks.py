@@ -7,6 +7,8 @@ record schemas.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,18 +56,22 @@ def spool_record_messages(lines: DataFrame, layout: SpoolLayout) -> DataFrame:
     )
 
 
-def range_result_messages(results: DataFrame) -> DataFrame:
-    """One result message per answered request: the key is the whole request,
-    the value ``{"hostconnected": [...]}``.  ``offset`` is kept when present."""
-    carry = [c for c in ("offset",) if c in results.columns]
+def with_result_message(results: DataFrame) -> DataFrame:
+    """Adds each answered request's message: the key is the whole request, the
+    value ``{"hostconnected": [...]}``."""
     return results.select(
-        *carry,
+        "*",
         F.lit(RANGE_RESULT_TOPIC).alias("topic"),
         F.to_json(F.struct("initDatetime", "endDatetime", "hostname")).alias("key"),
         F.to_json(F.struct("hostconnected")).alias("value"),
     )
 
 
+def range_result_messages(results: DataFrame) -> DataFrame:
+    """One result message per answered request: ``offset, topic, key, value``."""
+    return with_result_message(results).select("offset", "topic", "key", "value")
+
+
 def hourly_report_messages(reports: DataFrame) -> DataFrame:
     """One message per report row, keyed by ``(hostnameRequest, windowStart)``."""
     return reports.select(
@@ -88,9 +94,9 @@ def write_messages(
     mode: str = "append",
 ) -> None:
     """Write ``topic, key, value`` rows to Kafka (when ``kafka_options`` are
-    given) or as message-shaped Parquet files partitioned by topic; a file
-    mirror also keeps ``partition``, ``offset`` and ``timestamp`` when present,
-    so :func:`hostgraph.sources.messages.read_topic` reads it back whole."""
+    given) or as message-shaped Parquet files partitioned by topic.  Files keep all
+    other columns too; with ``partition``, ``offset`` and ``timestamp`` among them
+    :func:`hostgraph.sources.messages.read_topic` reads the messages back whole."""
     if kafka_options is not None:
         messages.select("topic", "key", "value").write.format("kafka").options(
             **kafka_options
@@ -98,6 +104,30 @@ def write_messages(
         return
     if path is None:
         raise ValueError("write_messages needs kafka_options or path")
-    kept = [c for c in ("partition", "offset", "timestamp") if c in messages.columns]
-    rows = messages.select(*kept, "key", "value", "topic")
-    rows.write.mode(mode).partitionBy("topic").parquet(path)
+    messages.write.mode(mode).partitionBy("topic").parquet(path)
+
+
+def published(messages: DataFrame, path: str) -> DataFrame:
+    """Write ``messages`` as files to the new folder ``path``; returns them read back."""
+    write_messages(messages, path, mode="errorifexists")
+    files = messages.sparkSession.read.schema(messages.schema).parquet(path)
+    return files.select(*messages.columns)
+
+
+def batch_sink(
+    path: str | None, kafka_options: dict[str, str] | None = None
+) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that publishes each micro-batch.
+
+    With ``kafka_options`` the ``topic, key, value`` columns go to Kafka, where a
+    replayed batch is delivered again.  Otherwise all columns go to files in
+    ``<path>/batch_id=<n>``, which replace those of an earlier attempt.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if kafka_options is not None:
+            write_messages(batch, kafka_options=kafka_options)
+        else:
+            batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+    return write

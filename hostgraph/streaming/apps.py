@@ -2,7 +2,8 @@
 
 Each function subscribes to its topics (Kafka when ``kafka_options`` are given,
 otherwise message-shaped Parquet files under ``topics_path``), wires the job
-and starts it, returning the running query.  Topic names default to the names
+and starts it, returning the running query.  Results go to files below
+``output_path``, or to their topic when ``output_kafka`` names the brokers.  Topic names default to the names
 the producers use; window, grace and trigger are settings, and every query
 gets its own checkpoint folder so that a restart resumes offsets and state.
 """
@@ -39,7 +40,7 @@ def _subscribe(
 
 def start_hourly_reports(
     spark: SparkSession,
-    output_path: str,
+    output_path: str | None,
     checkpoint: str,
     final: bool = False,
     kafka_options: dict[str, str] | None = None,
@@ -50,6 +51,7 @@ def start_hourly_reports(
     grace: str = report_stream.GRACE,
     trigger: dict | None = None,
     max_per_trigger: int | None = None,
+    output_kafka: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """The hourly report job: a changelog of watched hosts' reports
     (``final=False``) or one final report per watched host and hour."""
@@ -66,26 +68,34 @@ def start_hourly_reports(
         window=window,
         grace=grace,
         name="hourly_report_final" if final else "hourly_report_updates",
+        output_kafka=output_kafka,
     )
 
 
 def start_range_lookup_service(
     spark: SparkSession,
     archive_path: str,
-    output_path: str,
+    output_path: str | None,
     checkpoint: str,
     kafka_options: dict[str, str] | None = None,
     topics_path: str | None = None,
     request_topic: str = RANGE_REQUEST_TOPIC,
     trigger: dict | None = None,
     max_per_trigger: int | None = None,
+    output_kafka: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """The range-lookup service: answers each request against the archive at
     ``archive_path`` as it is when the request's micro-batch runs."""
     stream = _subscribe(spark, [request_topic], kafka_options, topics_path, max_per_trigger)
     requests = read_range_request_messages(stream)
     return range_service.range_lookup_service(
-        spark, requests, archive_path, output_path, checkpoint, trigger=trigger or DEFAULT_TRIGGER
+        spark,
+        requests,
+        archive_path,
+        output_path,
+        checkpoint,
+        trigger=trigger or DEFAULT_TRIGGER,
+        output_kafka=output_kafka,
     )
 
 

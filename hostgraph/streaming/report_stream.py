@@ -36,6 +36,7 @@ from hostgraph.operators.connections import orient_connections
 from hostgraph.operators.watch import empty_names, no_count
 from hostgraph.schemas import MAX_CALENDAR_MS, MIN_CALENDAR_MS, REPORT_TOPIC
 from hostgraph.sources.messages import read_log_messages
+from hostgraph.sources.sinks import batch_sink
 
 # Event times outside these bounds cannot be turned into timestamps.
 _MIN_EVENT_MS = MIN_CALENDAR_MS
@@ -122,16 +123,6 @@ def _with_messages(reports: DataFrame) -> DataFrame:
     )
 
 
-def _batch_writer(output_path: str):
-    """A ``foreachBatch`` function writing each batch to its own folder,
-    replacing any output of an earlier attempt of the same batch."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/batch_id={batch_id}")
-
-    return write
-
-
 def _start(df: DataFrame, mode: str, output, checkpoint: str, trigger: dict | None, name: str):
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.queryName(name) if name else writer
@@ -143,22 +134,24 @@ def _start(df: DataFrame, mode: str, output, checkpoint: str, trigger: dict | No
 def hourly_report_updates(
     log_messages: DataFrame,
     watch_requests: DataFrame,
-    output_path: str,
+    output_path: str | None,
     checkpoint: str,
     trigger: dict | None = None,
     window: str = WINDOW,
     grace: str = GRACE,
     name: str | None = None,
+    output_kafka: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Changelog of watched hosts' reports, coalesced per trigger.
 
     Each trigger writes the changed reports of watched keys (with report-topic
     ``topic, key, value`` columns) to ``<output_path>/batch_id=<n>``.  The last
-    update per key is the current report; see :func:`latest_updates`.
+    update per key is the current report; see :func:`latest_updates`.  With
+    ``output_kafka`` the messages go to the report topic instead.
     """
     state = hourly_state(tagged_events(log_messages, watch_requests), window, grace)
     reports = _with_messages(_report_columns(state.where("requested"), no_count()))
-    return _start(reports, "update", _batch_writer(output_path), checkpoint, trigger, name)
+    return _start(reports, "update", batch_sink(output_path, output_kafka), checkpoint, trigger, name)
 
 
 def final_reports(closed: DataFrame) -> DataFrame:
@@ -182,21 +175,22 @@ def final_reports(closed: DataFrame) -> DataFrame:
 def hourly_report_final(
     log_messages: DataFrame,
     watch_requests: DataFrame,
-    output_path: str,
+    output_path: str | None,
     checkpoint: str,
     trigger: dict | None = None,
     window: str = WINDOW,
     grace: str = GRACE,
     name: str | None = None,
+    output_kafka: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """One final report per watched key after its hour closes (append mode).
 
     All keys of an hour close in the same micro-batch (one watermark), so the
     batch holds every host of that hour and the busiest host is exact for the
-    rows the stream kept.
+    rows the stream kept.  With ``output_kafka`` the messages go to the report topic.
     """
     state = hourly_state(tagged_events(log_messages, watch_requests), window, grace)
-    write = _batch_writer(output_path)
+    write = batch_sink(output_path, output_kafka)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         # The closed hours are read twice (busiest host, watched rows); keep
@@ -226,7 +220,7 @@ def hourly_peer_sets_stream(
         F.coalesce("inbound", empty_names()).alias("inbound"),
         F.coalesce("outbound", empty_names()).alias("outbound"),
     )
-    return _start(state, "append", _batch_writer(output_path), checkpoint, trigger, name)
+    return _start(state, "append", batch_sink(output_path), checkpoint, trigger, name)
 
 
 def latest_updates(changelog: DataFrame, keys: tuple[str, ...] = ("windowStart", "hostnameRequest")) -> DataFrame:
