@@ -107,21 +107,20 @@ def train_languages(
 ) -> ByteNetwork:
     """Fit a network to at most ``sample`` of the labelled texts, a window of each.
 
-    Texts and windows are chosen by hash.  Rows without a label or a letter teach nothing.
+    Texts and windows are chosen by hash, and repeated rows teach once.  Rows without a
+    label or a letter teach nothing.
     """
     text, order = F.col(text_col), F.xxhash64(*map(F.col, labelled.columns))
     room = F.greatest(F.length(text) - WINDOW, F.lit(0)) + 1
-    chosen = (
-        labelled.where(F.col(lang_col).isNotNull() & has_letter(text))
-        .select(
-            F.col(lang_col).alias("lang"),
-            F.substring(text, F.pmod(order, room).cast("int") + 1, F.lit(WINDOW)).alias("window"),
-            order.alias("order"),
-        )
-        .orderBy("order", "lang", "window")
-        .limit(sample)
-        .collect()
+    windows = labelled.where(F.col(lang_col).isNotNull() & has_letter(text)).select(
+        F.col(lang_col).alias("lang"),
+        F.substring(text, F.pmod(order, room).cast("int") + 1, F.lit(WINDOW)).alias("window"),
+        order.alias("order"),
     )
+    # Twice the share of hashes that is needed: few windows leave the tasks, however many texts there are.
+    texts = max(1, windows.agg(F.approx_count_distinct("order")).first()[0])
+    highest = (2**64 - 1) * min(2 * sample, texts) // texts - 2**63
+    chosen = windows.where(F.col("order") <= highest).distinct().orderBy("order", "lang", "window").limit(sample).collect()
     languages = sorted({r.lang for r in chosen})
     network = ByteNetwork(languages)
     if chosen:
