@@ -34,6 +34,7 @@ def write_archive(
     connections: DataFrame,
     path: str,
     max_records_per_file: int = 5_000_000,
+    mode: str = "append",
 ) -> None:
     """Append ``connections`` (time, source, dest[, date]) to the archive at ``path``.
 
@@ -48,7 +49,7 @@ def write_archive(
         connections = with_date(connections)
     rows = connections.select("time", "source", "dest", "date").hint("rebalance", "date")
     (
-        rows.write.mode("append")
+        rows.write.mode(mode)
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy("date")
         .parquet(path)
@@ -76,7 +77,7 @@ def compact_archive(
 ) -> DataFrame:
     """Rewrite every hour of the archive at ``source_path`` into a few larger files.
 
-    The compacted copy is written to ``target_path`` (a new, empty location),
+    The compacted copy is written to ``target_path`` (which must not exist yet),
     never in place: readers of the old archive keep seeing all of its files
     and readers of the new one see only complete hours, so no hour is ever
     visible twice or missing.  Pointing readers at the new location is a
@@ -84,5 +85,5 @@ def compact_archive(
     archive, read back.
     """
     rows = scan_archive(spark, source_path)
-    write_archive(rows, target_path, max_records_per_file)
+    write_archive(rows, target_path, max_records_per_file, mode="errorifexists")
     return scan_archive(spark, target_path)

@@ -5,9 +5,11 @@ import json
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from hostgraph import jobs
+from hostgraph.sources.archive import compact_archive, write_archive
 from hostgraph.sources.messages import read_watch_messages
 from hostgraph.sources.sinks import batch_sink
 
@@ -112,3 +114,12 @@ def test_a_repeated_batch_replaces_its_files(spark, scratch_dir):
     for _ in range(2):
         publish(spark.createDataFrame([("t", "k", "v")], "topic string, key string, value string"), 4)
     assert spark.read.parquet(scratch_dir).collect() == [("t", "k", "v", 4)]
+
+
+def test_compaction_refuses_a_target_that_exists(spark, scratch_dir):
+    source, target = f"{scratch_dir}/archive", f"{scratch_dir}/compacted"
+    write_archive(spark.createDataFrame([(T, "a", "b")], "time long, source string, dest string"), source)
+    assert compact_archive(spark, source, target).count() == 1
+    with pytest.raises(AnalysisException):
+        compact_archive(spark, source, target)
+    assert spark.read.parquet(target).count() == 1
