@@ -85,7 +85,8 @@ def test_nothing_bad_leaves_an_empty_quarantine(spark, scratch_dir):
     spark.createDataFrame([], "path string, line_no int, line string, file_time timestamp").write.parquet(
         f"{scratch_dir}/spool_lines.parquet"
     )
-    assert jobs.quarantine_bad_lines(spark, scratch_dir).collect() == []
+    bad = jobs.quarantine_bad_lines(spark, scratch_dir)
+    assert bad.columns == ["path", "line_no", "line", "reason"] and bad.collect() == []
     assert jobs.publish_spool_records(spark, scratch_dir).collect() == []
 
 
