@@ -4,7 +4,8 @@ Email addresses, IP addresses, card and phone numbers are found by their form.
 stands beside one of them, such as its owner's name, may reveal it even after it is gone.
 How much it reveals is estimated from the whole corpus: the pointwise mutual information
 of word and value, as a share of the value's own information.  It is 1 for a word that never
-occurs without the value.  Words above a threshold are generalised or removed there too.
+occurs without the value.  Words above a threshold are generalised or removed too, wherever
+they stand in the corpus, as they reveal the value without standing beside it.
 """
 
 from __future__ import annotations
@@ -35,8 +36,12 @@ DISCLOSURE = 0.9
 SUPPORT = 3
 #: Words are counted if their hash is that of some word in question: at most so many numbers.
 HASHES = 1 << 16
-#: Different words counted before the counts are passed on.
+#: Different words kept in memory at a time.
 COUNTED = 500_000
+#: Size of the filter for words that may be revealing.
+BITS = 1 << 26
+#: Bits in one of Spark's bitmaps.
+BITMAP = 1 << 15
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -96,13 +101,9 @@ def _mentions(text: str, spans: list[Span]) -> Iterator[dict]:
         words = [
             (a, b) for a, b in words_beside(text, start, end) if all(b <= s or e <= a for _, s, e in spans)
         ]
-        terms = [{"term": text[a:b].lower(), "start": a, "end": b} for a, b in words]
+        terms = [text[a:b].lower() for a, b in words]
         value = f"{kind}:{text[start:end]}".encode()
-        yield {
-            "value": hashlib.md5(value).digest(),
-            "around": " ".join(t["term"] for t in terms),
-            "terms": terms,
-        }
+        yield {"value": hashlib.md5(value).digest(), "around": " ".join(terms), "terms": terms}
 
 
 def _word_counts(text: DataFrame, hashes: set[int]) -> DataFrame:
@@ -127,10 +128,10 @@ def _word_counts(text: DataFrame, hashes: set[int]) -> DataFrame:
 
 
 def revealing_terms(mentions: DataFrame, text: DataFrame, disclosure: float, support: int) -> DataFrame:
-    """``value, term`` of all words that reveal a value they stand beside."""
+    """``term``: all words that reveal a value they stand beside somewhere."""
     values = mentions.groupBy("value").agg(F.count("*").alias("n_value"))
     together = (
-        mentions.select("value", "around", F.explode(F.array_distinct("terms.term")).alias("term"))
+        mentions.select("value", "around", F.explode(F.array_distinct("terms")).alias("term"))
         .groupBy("value", "term", "around")
         .agg(F.count("*").alias("n"))
         .groupBy("value", "term")
@@ -148,8 +149,54 @@ def revealing_terms(mentions: DataFrame, text: DataFrame, disclosure: float, sup
         together.join(values, "value")
         .join(counts, "term")
         .where(mutual >= disclosure * information)
-        .select("value", "term")
+        .select("term")
+        .distinct()
+    )
+
+
+def _filter_of(terms: DataFrame) -> bytes:
+    """A bit for the hash of each term; the size does not depend on their number."""
+    code = F.crc32(F.col("term").cast("binary")) % BITS + 1
+    parts = terms.groupBy(F.bitmap_bucket_number(code).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(code)).alias("bits")
     )
+    bits = bytearray(BITS // 8)
+    for r in parts.collect():
+        bits[(r.part - 1) * BITMAP // 8 : r.part * BITMAP // 8] = r.bits
+    return bytes(bits)
+
+
+def _occurrences(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """``key, term, start, end`` of the terms in all of ``key, text``, outside of values."""
+    schema, arrow = schema_of(key=T.StringType(), term=T.StringType(), start=T.LongType(), end=T.LongType())
+    bits = _filter_of(terms)
+
+    def may_reveal(word: str) -> int:
+        code = zlib.crc32(word.lower().encode()) % BITS
+        return bits[code // 8] >> code % 8 & 1
+
+    def places(text: str, words: set[str]) -> Iterator[tuple[str, int, int]]:
+        taken = bytearray(len(text))
+        for _, start, end in find_values(text):
+            taken[start:end] = b"\1" * (end - start)
+        for m in WORD.finditer(text):
+            if m[0] in words and not any(taken[m.start() : m.end()]):
+                yield m[0].lower(), *m.span()
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        harmless = set()
+        for batch in batches:
+            for key, text in zip(*batch.columns):
+                text = text.as_py() or ""
+                new = set(WORD.findall(text)) - harmless
+                words = {w for w in new if may_reveal(w)}
+                if words and (rows := [(key, *p) for p in places(text, words)]):
+                    yield batch_of(zip(*rows), arrow)
+                harmless |= new - words
+                if len(harmless) > COUNTED:
+                    harmless.clear()
+
+    return texts.mapInArrow(find, schema).distinct().join(terms, "term")
 
 
 def text_key(text: Column) -> Column:
@@ -166,16 +213,15 @@ def find_personal_data(
     """Personal data of every whole text: ``doc_id, key, spans, terms``.
 
     ``spans`` are structs of ``kind, start, end``, by kind and place, in code points with
-    the end outside; ``terms`` are those of revealing words beside them.  ``key`` is the
-    text's, see :func:`text_key`.
+    the end outside; ``terms`` are those of revealing words, also in texts without the
+    value.  ``key`` is the text's, see :func:`text_key`.
 
     A null text is empty.  Each repeated row gives a row, null ids stay null, other columns
     are ignored, and an empty table gives no rows.
     """
-    place = "start: long, end: long"
     schema = T.StructType.fromDDL(
-        f"spans array<struct<kind: string, {place}>>,"
-        f"mentions array<struct<value: binary, around: string, terms: array<struct<term: string, {place}>>>>"
+        "spans array<struct<kind: string, start: long, end: long>>,"
+        "mentions array<struct<value: binary, around: string, terms: array<string>>>"
     )
     schema, arrow = schema_of(
         doc_id=docs.schema[id_col].dataType, key=T.StringType(), **{f.name: f.dataType for f in schema}
@@ -193,21 +239,17 @@ def find_personal_data(
 
     text = F.col(text_col)
     found = written_once(docs.select(F.col(id_col), text_key(text), text).mapInArrow(find, schema))
-    with_values = found.where(F.size("spans") > 0)
-    mentions = with_values.select("key", F.inline("mentions"))
-    revealing = revealing_terms(mentions, docs.select(text), disclosure, support)
+    mentions = found.select("key", F.inline("mentions"))
+    revealing = written_once(revealing_terms(mentions, docs.select(text), disclosure, support))
     term = F.struct(F.lit(TERM).alias("kind"), "start", "end")
     terms = (
-        mentions.select("key", "value", F.inline("terms"))
-        .join(revealing, ["value", "term"])
+        _occurrences(docs.select(text_key(text), text), revealing)
         .groupBy("key")
-        .agg(F.array_sort(F.collect_set(term)).alias("terms"))
+        .agg(F.array_sort(F.collect_list(term)).alias("terms"))
     )
     nothing = F.array().cast(terms.schema["terms"].dataType)
-    return (
-        with_values.join(terms, "key", "left")
-        .select("doc_id", "key", "spans", F.coalesce("terms", nothing).alias("terms"))
-        .unionByName(found.where(F.size("spans") == 0).select("doc_id", "key", "spans", nothing.alias("terms")))
+    return found.join(terms, "key", "left").select(
+        "doc_id", "key", "spans", F.coalesce("terms", nothing).alias("terms")
     )
 
 
@@ -237,8 +279,8 @@ def remove_personal_data(docs: DataFrame, text_col: str = "text", **options) ->
     """
     found = find_personal_data(docs.select(F.lit(0).alias("doc_id"), text_col), text_col=text_col, **options)
     spans = (
-        found.where(F.size("spans") > 0)
-        .select(F.col("key").alias("__key"), written_spans(F.concat("spans", "terms")).alias("__spans"))
+        found.select(F.col("key").alias("__key"), written_spans(F.concat("spans", "terms")).alias("__spans"))
+        .where("__spans != ''")
         .distinct()
     )
 

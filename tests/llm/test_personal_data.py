@@ -61,7 +61,7 @@ def test_words_that_reveal_a_value(spark):
     for r in found:
         text = "10.0.0.1" if r.doc_id is None else texts[r.doc_id] or ""
         assert [tuple(s) for s in r.spans] == list(plain_values(text))
-        revealing = ["Zorvath", "77123"] if "555" in text else []
+        revealing = [w for w in ("Zorvath", "77123") if w in text]
         assert [text[s.start : s.end] for s in r.terms] == revealing
 
 
@@ -76,10 +76,20 @@ def test_sanitised_texts(spark):
             assert (r.text, r.n_chars) == ("<ip>", 1)
         else:
             text = texts[r.doc_id]
-            expected = text and text.replace("Zorvath 77123 +1 555 010 7788", " <number> <phone>")
+            expected = text and text.replace("77123 +1 555 010 7788", "<number> <phone>").replace("Zorvath", "")
             assert r.text == (expected and expected.replace("one@example.org", "<email>"))
 
 
+def test_revealing_words_are_removed_everywhere(spark):
+    docs, texts = corpus(spark)
+    far = f"zorvath {texts[10]} {texts[11]} Zorvath, zorvath@example.org Zorvaths +1 555 010 7788"
+    alone = f"{texts[12]} ZORVATH {texts[13]}"
+    more = spark.createDataFrame([(100, far, None, None, None), (101, alone, None, None, None)], SCHEMA)
+    rows = {r.doc_id: r.text for r in remove_personal_data(docs.union(more)).collect()}
+    assert rows[100] == f" {texts[10]} {texts[11]} , <email> Zorvaths <phone>"
+    assert rows[101] == f"{texts[12]}  {texts[13]}"
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert find_personal_data(docs).collect() == remove_personal_data(docs).collect() == []
