@@ -32,7 +32,7 @@ TERM = "term"
 NEAR, REACH = 4, 100
 #: Share of a value's information from which on a word reveals it.
 DISCLOSURE = 0.9
-#: Different surroundings in which word and value must occur together.
+#: Different texts in which word and value must occur together.
 SUPPORT = 3
 #: Words are counted if their hash is that of some word in question: at most so many numbers.
 HASHES = 1 << 16
@@ -103,7 +103,7 @@ def _mentions(text: str, spans: list[Span]) -> Iterator[dict]:
         ]
         terms = [text[a:b].lower() for a, b in words]
         value = f"{kind}:{text[start:end]}".encode()
-        yield {"value": hashlib.md5(value).digest(), "around": " ".join(terms), "terms": terms}
+        yield {"value": hashlib.md5(value).digest(), "terms": terms}
 
 
 def _word_counts(text: DataFrame, hashes: set[int]) -> DataFrame:
@@ -131,13 +131,13 @@ def revealing_terms(mentions: DataFrame, text: DataFrame, disclosure: float, sup
     """``term``: all words that reveal a value they stand beside somewhere."""
     values = mentions.groupBy("value").agg(F.count("*").alias("n_value"))
     together = (
-        mentions.select("value", "around", F.explode(F.array_distinct("terms")).alias("term"))
-        .groupBy("value", "term", "around")
+        mentions.select("value", "key", F.explode(F.array_distinct("terms")).alias("term"))
+        .groupBy("value", "term", "key")
         .agg(F.count("*").alias("n"))
         .groupBy("value", "term")
-        .agg(F.sum("n").alias("n_both"), F.count("*").alias("surroundings"))
+        .agg(F.sum("n").alias("n_both"), F.count("*").alias("texts"))
     )
-    together = written_once(together.where(F.col("surroundings") >= support))
+    together = written_once(together.where(F.col("texts") >= support))
     code = F.crc32(F.col("term").cast("binary")) % HASHES
     hashes = {r.code for r in together.select(code.alias("code")).distinct().collect()}
     counts = written_once(_word_counts(text, hashes))
@@ -221,7 +221,7 @@ def find_personal_data(
     """
     schema = T.StructType.fromDDL(
         "spans array<struct<kind: string, start: long, end: long>>,"
-        "mentions array<struct<value: binary, around: string, terms: array<string>>>"
+        "mentions array<struct<value: binary, terms: array<string>>>"
     )
     schema, arrow = schema_of(
         doc_id=docs.schema[id_col].dataType, key=T.StringType(), **{f.name: f.dataType for f in schema}

@@ -90,6 +90,17 @@ def test_revealing_words_are_removed_everywhere(spark):
     assert rows[101] == f"{texts[12]}  {texts[13]}"
 
 
+def test_repeated_signature_in_different_texts(spark):
+    _, texts = corpus(spark)
+    signature = "Yours, Quillane Brax, office@example.org"
+    rows = [(i, f"{t} {signature}", None, None, None) for i, t in enumerate(texts[10:20])]
+    copies = [(i, "Only Copied: copy@example.org", None, None, None) for i in range(100, 110)]
+    found = remove_personal_data(spark.createDataFrame(rows + copies, SCHEMA)).collect()
+    for r in found:
+        expected = "Only Copied: <email>" if r.doc_id >= 100 else f"{texts[10 + r.doc_id]} ,  , <email>"
+        assert r.text == expected
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert find_personal_data(docs).collect() == remove_personal_data(docs).collect() == []
