@@ -9,6 +9,7 @@ response is a sum of look-ups.  A text's probabilities are the mean over its win
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 #: Filters of each width.
 FILTERS = 16
-#: Labelled texts that training looks at, at most, one window of each.
+#: About how many labelled texts training looks at, one window of each.
 SAMPLE = 8000
 STEPS = 600
 #: Windows that are judged together; their responses then fit into a CPU's cache.
@@ -65,11 +66,13 @@ class ByteNetwork:
         return _softmax(np.concatenate(parts) @ self.weights[-1])
 
     def train(self, windows: np.ndarray, labels: np.ndarray, steps: int = STEPS, seed: int = 0) -> None:
-        """Minimise cross-entropy with Adam over random batches."""
+        """Minimise cross-entropy with Adam over random batches, in which all languages are as frequent."""
         rng = np.random.default_rng(seed)
+        chance = 1 / np.bincount(labels)[labels]
+        chance /= chance.sum()
         moments = [(np.zeros_like(w), np.zeros_like(w)) for w in self.weights]
         for step in range(1, steps + 1):
-            pick = rng.integers(0, len(windows), TOGETHER)
+            pick = rng.choice(len(windows), TOGETHER, p=chance)
             batch, places = windows[pick], []
             pooled = self._pool(batch, places)
             error = _softmax(pooled @ self.weights[-1])
@@ -102,13 +105,23 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
+def even_share(sizes: list[int], room: int) -> int:
+    """The most that each group may give if ``room`` is shared evenly and small groups give all."""
+    for left, size in zip(range(len(sizes), 0, -1), sorted(sizes)):
+        if size * left >= room:
+            return max(1, room // left)
+        room -= size
+    return max(sizes)
+
+
 def train_languages(
     labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", sample: int = SAMPLE
 ) -> ByteNetwork:
-    """Fit a network to at most ``sample`` of the labelled texts, a window of each.
+    """Fit a network to about ``sample`` of the labelled texts, a window of each.
 
-    Texts and windows are chosen by hash, and repeated rows teach once.  Rows without a
-    label or a letter teach nothing.
+    Every language is taught, however rare: the sample is shared evenly among all of them,
+    and has at least one text of each.  Texts and windows are chosen by hash, and repeated
+    rows teach once.  Rows without a label or a letter teach nothing.
     """
     text, order = F.col(text_col), F.xxhash64(*map(F.col, labelled.columns))
     room = F.greatest(F.length(text) - WINDOW, F.lit(0)) + 1
@@ -117,15 +130,23 @@ def train_languages(
         F.substring(text, F.pmod(order, room).cast("int") + 1, F.lit(WINDOW)).alias("window"),
         order.alias("order"),
     )
+    sizes = windows.groupBy("lang").agg(F.approx_count_distinct("order").alias("texts"), F.min("order").alias("first"))
+    found = [(r.lang, max(1, r.texts), r.first) for r in sizes.collect()]
+    if not found:
+        return ByteNetwork([])
+    share = even_share([texts for _, texts, _ in found], sample)
     # Twice the share of hashes that is needed: few windows leave the tasks, however many texts there are.
-    texts = max(1, windows.agg(F.approx_count_distinct("order")).first()[0])
-    highest = (2**64 - 1) * min(2 * sample, texts) // texts - 2**63
-    chosen = windows.where(F.col("order") <= highest).distinct().orderBy("order", "lang", "window").limit(sample).collect()
+    highest = [
+        (lang, max(first, (2**64 - 1) * min(2 * share, texts) // texts - 2**63)) for lang, texts, first in found
+    ]
+    limits = labelled.sparkSession.createDataFrame(highest, "lang string, highest long")
+    rows = windows.join(F.broadcast(limits), "lang").where("order <= highest").select("lang", "order", "window")
+    by_language = groupby(sorted(rows.distinct().collect()), lambda r: r.lang)
+    chosen = [r for _, own in by_language for r in islice(own, share)]
     languages = sorted({r.lang for r in chosen})
     network = ByteNetwork(languages)
-    if chosen:
-        windows, _ = windows_of([r.window.encode()[:WINDOW] for r in chosen])
-        network.train(windows, np.array([languages.index(r.lang) for r in chosen]))
+    windows, _ = windows_of([r.window.encode()[:WINDOW] for r in chosen])
+    network.train(windows, np.array([languages.index(r.lang) for r in chosen]))
     return network
 
 

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from hostgraph.llm.language import ByteNetwork, identify_languages, train_languages, windows_of
+from hostgraph.llm.language import ByteNetwork, even_share, identify_languages, train_languages, windows_of
 
 SCHEMA = "doc_id long, text string, lang string, score string"
 PARTS = {"aa": ["th", "ing", "ed", "er"], "bb": ["sch", "ung", "ü", "ei"], "cc": ["ção", "os", "que", "é"]}
@@ -30,6 +30,22 @@ def test_held_out_accuracy_and_odd_texts(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_rare_languages_are_taught(spark):
+    rng = random.Random(1)
+    langs = ["aa", "bb"] * 2000 + ["cc"] * 8
+    rows = [(i, made_up(rng, lang, 100), lang, None) for i, lang in enumerate(langs)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    network = train_languages(docs, sample=100)
+    assert network.languages == ["aa", "bb", "cc"]
+    new = spark.createDataFrame([(i, made_up(rng, "abc"[i % 3] * 2, 100), None, None) for i in range(90)], SCHEMA)
+    assert all(r.lang_pred == "abc"[r.doc_id % 3] * 2 for r in identify_languages(new, network).collect())
+
+
+def test_even_share():
+    assert even_share([5], 100) == 5 and even_share([100, 3, 50], 43) == 20
+    assert even_share([9, 9, 9], 2) == 1
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "text", None, None)], SCHEMA)
     network = train_languages(docs)
