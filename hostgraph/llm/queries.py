@@ -19,6 +19,7 @@ from hostgraph.llm.packing import pack_documents
 from hostgraph.llm.personal_data import KINDS, find_personal_data, written_spans
 from hostgraph.llm.sharding import shard_documents
 from hostgraph.llm.simhash import near_duplicates
+from hostgraph.llm.token_alignment import align_vocabularies
 from hostgraph.llm.token_files import read_token_files, write_token_files
 from hostgraph.llm.url_rules import Rule, judge_urls
 from hostgraph.session import scratch_folder
@@ -129,3 +130,10 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(written_spans(F.col("spans")).cast("binary"), 256).alias("base_sha256"),
         written_spans(F.concat("spans", "terms")).alias("spans"),
     )
+
+
+def aligned_vocabularies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies share the bytes of every document."""
+    docs = _table(spark, tables_dir, "documents")
+    files = _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model")
+    return align_vocabularies(docs, *files, digest=True).withColumnRenamed("groups", "groups_sha256")
