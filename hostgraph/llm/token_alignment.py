@@ -16,10 +16,9 @@ from __future__ import annotations
 import hashlib
 import re
 import sys
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import islice
+from itertools import batched
 from types import ModuleType
 from typing import NamedTuple
 
@@ -37,9 +36,11 @@ BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 #: Longer texts are shared among tasks in ranges of about this many characters.
 RANGE = 1 << 15
 #: Documents are handed on in blocks of at least this many words, but for a task's last.
-BLOCK_WORDS = 1 << 19
-#: Distinct words remembered by each Python worker, some 300 MB; then it starts anew.
-REMEMBERED_WORDS = 1_000_000
+BLOCK_WORDS = 1 << 18
+#: Distinct words remembered by each Python worker, some 150 MB; then it starts anew.
+REMEMBERED_WORDS = 400_000
+#: Words encoded, and ranges of long texts aligned, by one call.
+WORDS_AT_ONCE, RANGES_AT_ONCE = 10_000, 64
 #: Neighbouring fragments combined by one call.
 FAN = 16
 
@@ -153,6 +154,19 @@ def _starts(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths)])
 
 
+class Numbers(dict):
+    """Numbers words as they come and lists the ``new`` ones."""
+
+    def __init__(self):
+        super().__init__()
+        self.new = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        number = self[word] = len(self)
+        return number
+
+
 class Runs:
     """Runs of whole groups, numbered: the words met so far, or parts of long texts.
 
@@ -166,8 +180,7 @@ class Runs:
         self.clear()
 
     def clear(self) -> None:
-        self.number = defaultdict()
-        self.number.default_factory = self.number.__len__
+        self.number = Numbers()
         self.links, self.starts = np.zeros(0, np.int64), np.zeros(1, np.int64)
         self.counts, self.groups = np.zeros((0, 2), np.int64), []
 
@@ -177,11 +190,14 @@ class Runs:
 
     def learn(self) -> None:
         """Encode and align the words met since the last call."""
-        words = list(islice(self.number, len(self.groups), None))
-        if words:
-            a, b = self.vocabularies.encode(words)
-            self.add(*(np.fromiter((i for x in ids for i in x), np.int64) for ids in (a, b)),
-                     np.array([list(map(len, a)), list(map(len, b))]).T)
+        new, self.number.new = self.number.new, []
+        parts = []
+        for words in batched(new, WORDS_AT_ONCE):
+            sides = self.vocabularies.encode(list(words))
+            flat = [np.fromiter((i for ids in side for i in ids), np.int64) for side in sides]
+            parts.append((*flat, np.array([list(map(len, side)) for side in sides]).T))
+        if parts:
+            self.add(*map(np.concatenate, zip(*parts)))
 
     def add(self, a: np.ndarray, b: np.ndarray, counts: np.ndarray) -> None:
         """Append runs, given the ids of all of them and how many of each belong to one."""
@@ -386,29 +402,36 @@ def _cut_long_texts(docs: DataFrame, id_type: T.DataType, file_a: str, file_b: s
     return docs.withColumn("row", F.monotonically_increasing_id()).mapInArrow(cut, schema).repartition("row", "part")
 
 
+def _aligned_range(
+    runs: Runs, doc_id, row: int, part: int, parts: int, text: str, start: int, low: int, high: int
+) -> tuple[Block, tuple, Fragment]:
+    """The words within a range, and the fragment of those at its ends."""
+    found, inner, end = NOTHING, [], low
+    if text:
+        words = BETWEEN_WORDS.split(text[1:])
+        taken = lambda word, at: fragment(runs.vocabularies.tokens(word, at).split(high)[0].split(low)[1])
+        found = taken(words[0], start)
+        if len(words) > 1:
+            inner = words[1:-1]
+            end = start + len(text.encode()) - len(words[-1].encode()) - 1
+            found = combine(combine(found, BOUNDARY), taken(words[-1], end))
+    block = Block(runs)
+    # Where the inner words end tells their place among the other groups.
+    block.add((doc_id, row, end), runs.of(inner))
+    return block, (doc_id, row, part, parts), found
+
+
 def _align_parts(file_a: str, file_b: str, arrow: pa.Schema):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs = _shared(file_a, file_b)
         for batch in batches:
-            for columns in zip(*batch.columns):
-                doc_id, row, part, parts, text, start, low, high = (c.as_py() for c in columns)
-                found, inner, end = NOTHING, [], low
-                if text:
-                    words = BETWEEN_WORDS.split(text[1:])
-                    taken = lambda word, at: fragment(runs.vocabularies.tokens(word, at).split(high)[0].split(low)[1])
-                    found = taken(words[0], start)
-                    if len(words) > 1:
-                        inner = words[1:-1]
-                        end = start + len(text.encode()) - len(words[-1].encode()) - 1
-                        found = combine(combine(found, BOUNDARY), taken(words[-1], end))
-                block = Block(runs)
-                # Where the inner words end tells their place among the other groups.
-                block.add((doc_id, row, end), runs.of(inner))
+            for at in range(0, batch.num_rows, RANGES_AT_ONCE):
+                rows = [_aligned_range(runs, *row.values()) for row in batch.slice(at, RANGES_AT_ONCE).to_pylist()]
                 runs.learn()
-                columns = (*block.columns(False), doc_id, row, part, parts, *_packed(found))
-                yield batch_of(([x] for x in columns), arrow)
-            if len(runs.number) > REMEMBERED_WORDS:
-                runs.clear()
+                columns = ((*block.columns(False), *place, *_packed(found)) for block, place, found in rows)
+                yield from (batch_of(([x] for x in row), arrow) for row in columns)
+                if len(runs.number) > REMEMBERED_WORDS:
+                    runs.clear()
 
     return align
 
