@@ -14,16 +14,18 @@ neighbours, in whatever order neighbours are combined.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 import sys
 from collections.abc import Iterator
 from functools import reduce
-from itertools import batched
+from itertools import batched, chain
 from types import ModuleType
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,7 +36,7 @@ from hostgraph.session import written_once
 #: A space where each vocabulary starts a new token.
 BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 #: Longer texts are shared among tasks in ranges of about this many characters.
-RANGE = 1 << 15
+RANGE = 1 << 16
 #: Documents are handed on in blocks of at least this many words, but for a task's last.
 BLOCK_WORDS = 1 << 18
 #: Distinct words remembered by each Python worker, some 150 MB; then it starts anew.
@@ -118,6 +120,8 @@ class Vocabularies:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        # Spark already gives every core a task.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.a, self.b = Tokenizer.from_file(file_a), SentencePieceProcessor(model_file=file_b)
         self.a.encode_special_tokens = True
         entries = self.a.get_vocab(with_added_tokens=True)
@@ -155,24 +159,24 @@ def _starts(lengths: np.ndarray) -> np.ndarray:
 
 
 class Numbers(dict):
-    """Numbers words as they come and lists the ``new`` ones."""
+    """Numbers keys as they come and lists the ``new`` ones."""
 
     def __init__(self):
         super().__init__()
         self.new = []
 
-    def __missing__(self, word: str) -> int:
-        self.new.append(word)
-        number = self[word] = len(self)
+    def __missing__(self, key) -> int:
+        self.new.append(key)
+        number = self[key] = len(self)
         return number
 
 
 class Runs:
     """Runs of whole groups, numbered: the words met so far, or parts of long texts.
 
-    ``links`` holds the linked pairs of all runs, as ``id of A * size of B + id of B``;
-    those of run ``i`` lie from ``starts[i]`` to ``starts[i + 1]``.  ``counts[i]`` holds
-    its tokens of A and of B, and ``groups[i]`` its groups as written.
+    ``pairs`` numbers linked pairs, given as ``id of A * size of B + id of B``.  ``links``
+    holds those of all runs; those of run ``i`` lie from ``starts[i]`` to ``starts[i + 1]``.
+    ``counts[i]`` holds its tokens of A and of B, and ``groups[i]`` its groups as written.
     """
 
     def __init__(self, vocabularies: Vocabularies):
@@ -180,8 +184,8 @@ class Runs:
         self.clear()
 
     def clear(self) -> None:
-        self.number = Numbers()
-        self.links, self.starts = np.zeros(0, np.int64), np.zeros(1, np.int64)
+        self.number, self.pairs = Numbers(), Numbers()
+        self.links, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
         self.counts, self.groups = np.zeros((0, 2), np.int64), []
 
     def of(self, words: list[str]) -> np.ndarray:
@@ -194,7 +198,7 @@ class Runs:
         parts = []
         for words in batched(new, WORDS_AT_ONCE):
             sides = self.vocabularies.encode(list(words))
-            flat = [np.fromiter((i for ids in side for i in ids), np.int64) for side in sides]
+            flat = [np.fromiter(chain.from_iterable(side), np.int64) for side in sides]
             parts.append((*flat, np.array([list(map(len, side)) for side in sides]).T))
         if parts:
             self.add(*map(np.concatenate, zip(*parts)))
@@ -203,20 +207,25 @@ class Runs:
         """Append runs, given the ids of all of them and how many of each belong to one."""
         v = self.vocabularies
         ends_a, ends_b = np.cumsum(v.bytes_a[a]), np.cumsum(v.bytes_b[b])
-        ends = np.union1d(ends_a, ends_b)
-        links = a[np.searchsorted(ends_a, ends)] * len(v.bytes_b) + b[np.searchsorted(ends_b, ends)]
+        at_a, at_b = np.zeros((2, ends_a[-1] + 1), bool)
+        at_a[ends_a] = at_b[ends_b] = True
+        # How many of these ends lie before each byte.
+        before = lambda ends: np.cumsum(ends) - ends
+        ends, common = np.flatnonzero(at_a | at_b), at_a & at_b
+        links = a[before(at_a)[ends]] * len(v.bytes_b) + b[before(at_b)[ends]]
+        pairs, links = np.unique(links, return_inverse=True)
+        links = np.array([self.pairs[pair] for pair in pairs.tolist()], np.int32)[links]
         run_ends = ends_a[np.cumsum(counts[:, 0]) - 1]
         self.starts = np.concatenate([self.starts, len(self.links) + np.searchsorted(ends, run_ends, "right")])
         self.links = np.concatenate([self.links, links])
         self.counts = np.concatenate([self.counts, counts])
-        common = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
+        group = before(common)
         comma_a, last_a, comma_b, last_b = v.written
         parts = np.concatenate([
-            np.where(np.isin(ends_a, common), last_a[a], comma_a[a]),
-            np.where(np.isin(ends_b, common), last_b[b], comma_b[b]),
+            np.where(common[ends_a], last_a[a], comma_a[a]),
+            np.where(common[ends_b], last_b[b], comma_b[b]),
         ])
-        parts = parts[np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")].tolist()
+        parts = parts[np.argsort(np.concatenate([2 * group[ends_a], 2 * group[ends_b] + 1]), kind="stable")].tolist()
         at = _starts(counts.sum(1)).tolist()
         self.groups += [b"".join(parts[i:j]) for i, j in zip(at, at[1:])]
 
@@ -235,27 +244,38 @@ class Block:
         self.size += len(members)
 
     def columns(self, digest: bool) -> tuple:
-        """One row: its distinct pairs with their links, and per document where its links lie."""
-        runs, sizes = self.runs, np.array([len(m) for m in self.members])
+        """One row: the distinct pairs and how often each is linked; per document its place,
+        numbers of tokens and links, and groups; and all links, as places among the pairs."""
+        runs = self.runs
         members = np.concatenate([np.zeros(0, np.int64), *self.members])
-        used, members, times = np.unique(members, return_inverse=True, return_counts=True)
-        n_links = np.diff(runs.starts)[used]
-        places = np.repeat(runs.starts[used] - _starts(n_links)[:-1], n_links) + np.arange(n_links.sum())
-        pairs, links = np.unique(runs.links[places], return_inverse=True)
-        counts = np.bincount(links, np.repeat(times, n_links), len(pairs)).astype(np.int64)
-        at = _starts(sizes)
-        tokens = [_starts(runs.counts[used, side][members])[at] for side in (0, 1)]
+        at = _starts(np.array([len(m) for m in self.members]))
+        of_run = np.diff(runs.starts)[members]
+        per_doc = [np.diff(_starts(n)[at]) for n in (*runs.counts[members].T, of_run)]
+        links = runs.links[np.repeat(runs.starts[members] - _starts(of_run)[:-1], of_run) + np.arange(of_run.sum())]
+        counts = np.bincount(links, minlength=len(runs.pairs))
+        used = np.flatnonzero(counts)
+        pairs = np.fromiter(runs.pairs, np.int64, len(runs.pairs))[used]
+        order = np.argsort(pairs)
+        place = np.zeros(len(runs.pairs), _width(len(used)))
+        place[used[order]] = np.arange(len(used))
         groups = [b"".join(map(runs.groups.__getitem__, m.tolist())) for m in self.members]
         ids, rows, ends = zip(*self.docs)
-        if rows[0] is None:  # whole texts; parts are joined later
-            groups = [hashlib.sha256(g[:-1]).hexdigest().encode() if digest and g else g[:-1] for g in groups]
+        if rows[0] is not None:  # parts of texts, joined later
+            groups = list(map(zstandard.compress, groups))
+        elif digest:
+            groups = [g and hashlib.sha256(g[:-1]).hexdigest().encode() for g in groups]
+        else:
+            groups = [g[:-1] for g in groups]
         return (
-            pairs, counts, ids, rows, ends, np.diff(tokens[0]), np.diff(tokens[1]), groups,
-            links.astype("<u4").tobytes(), n_links.astype("<u4").tobytes(),
-            members.astype("<u4").tobytes(), sizes.astype("<u4").tobytes(),
+            pairs[order], counts[used[order]], ids, rows, ends, *per_doc, groups, zstandard.compress(place[links].tobytes())
         )
 
 
+def _width(pairs: int) -> str:
+    """The type in which places among so many pairs are written."""
+    return "<u2" if pairs <= 1 << 16 else "<u4"
+
+
 def _shared(file_a: str, file_b: str) -> Runs:
     """The words met by this worker process, kept from task to task."""
     store = sys.modules.setdefault("_aligned_words", ModuleType("_aligned_words")).__dict__
@@ -311,28 +331,29 @@ def align_vocabularies(
     long = F.coalesce(F.length("text") > RANGE, F.lit(False))
     block, part = schema_of(**_block_fields(id_type)), schema_of(**_block_fields(id_type), **_part_fields(id_type))
     whole = docs.where(~long).mapInArrow(_align_whole(file_a, file_b, digest, block[1]), block[0])
+    whole = written_once(whole.withColumn("block", F.monotonically_increasing_id()))
     parts = _cut_long_texts(docs.where(long), id_type, file_a, file_b)
     parts = written_once(parts.mapInArrow(_align_parts(file_a, file_b, part[1]), part[0]))
     seams = _combined(parts).mapInArrow(_align_seams(file_a, file_b, block[1]), block[0])
-    blocks = whole.unionByName(parts.select(*whole.columns)).unionByName(seams)
-    blocks = written_once(blocks.withColumn("block", F.monotonically_increasing_id()))
-    scored = _scored(blocks, id_type, file_b)
-    done = scored.where("row is null").select(*_result_schema(id_type)[0].names)
-    joined = scored.where("row is not null").repartition("row").sortWithinPartitions("row", "end")
-    return done.unionByName(joined.mapInArrow(_join_parts(id_type, digest), _result_schema(id_type)[0]))
+    parts = parts.select(*seams.columns).unionByName(seams).withColumn("block", -1 - F.monotonically_increasing_id())
+    parts = written_once(parts)
+    totals = _totals(whole.unionByName(parts), file_b)
+    columns = _result_schema(id_type)[0].names
+    whole = _scored(whole, totals, id_type).withColumn("groups", F.col("groups").cast("string")).select(*columns)
+    parts = _scored(parts, totals, id_type).repartition("row").sortWithinPartitions("row", "end")
+    return whole.unionByName(parts.mapInArrow(_join_parts(id_type, digest), _result_schema(id_type)[0]))
 
 
 def _result_schema(id_type: T.DataType, **more: T.DataType) -> tuple[T.StructType, pa.Schema]:
     numbers = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-    return schema_of(doc_id=id_type, **{n: T.LongType() for n in numbers}, groups=T.StringType(), **more)
+    return schema_of(**dict(doc_id=id_type, **{n: T.LongType() for n in numbers}, groups=T.StringType()) | more)
 
 
 def _block_fields(id_type: T.DataType) -> dict[str, T.DataType]:
     longs = T.ArrayType(T.LongType())
     return dict(
         pairs=longs, counts=longs, ids=T.ArrayType(id_type), rows=longs, ends=longs, n_a=longs, n_b=longs,
-        groups=T.ArrayType(T.BinaryType()), links=T.BinaryType(), run_links=T.BinaryType(),
-        members=T.BinaryType(), doc_members=T.BinaryType(),
+        n_links=longs, groups=T.ArrayType(T.BinaryType()), links=T.BinaryType(),
     )
 
 
@@ -475,45 +496,42 @@ def _align_seams(file_a: str, file_b: str, arrow: pa.Schema):
     return align
 
 
-def _scored(blocks: DataFrame, id_type: T.DataType, file_b: str) -> DataFrame:
-    """Documents and parts of them with the corpus-wide counts of their links.
+def _totals(blocks: DataFrame, file_b: str) -> DataFrame:
+    """Every linked pair of the corpus: ``pair, total, best``, the latter telling whether
+    it is the commonest of its token of B.
 
-    A block asks once for each of its distinct pairs, so what is shuffled are pairs per
-    block, not links.  The totals are at most as many as pairs of vocabulary entries.
+    Blocks send each of their distinct pairs once, so what is shuffled are pairs per
+    block, not links, and totals are at most as many as pairs of vocabulary entries.
     """
-    size_b = _size(file_b)
-    pairs = blocks.select("block", F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("counts").alias("n"))))
-    totals = written_once(pairs.groupBy("pair").agg(F.sum("n").alias("total")))
-    of_b = Window.partitionBy(F.col("pair") % size_b)
-    totals = totals.withColumn("best", F.col("total") == F.max("total").over(of_b))
-    known = pairs.join(totals, "pair").groupBy("block").agg(
+    totals = written_once(blocks.select(_pairs_of()).groupBy("pair").agg(F.sum("n").alias("total")))
+    of_b = Window.partitionBy(F.col("pair") % _size(file_b))
+    return totals.withColumn("best", F.col("total") == F.max("total").over(of_b))
+
+
+def _pairs_of():
+    return F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("counts").alias("n")))
+
+
+def _scored(blocks: DataFrame, totals: DataFrame, id_type: T.DataType) -> DataFrame:
+    """Documents, or parts of them, with the corpus-wide counts of their links."""
+    known = blocks.select("block", _pairs_of()).join(totals, "pair").groupBy("block").agg(
         F.array_sort(F.collect_list(F.struct("pair", "total", "best"))).alias("known")
     )
     known = known.select("block", F.col("known.total").alias("totals"), F.col("known.best").alias("best"))
-    schema, arrow = _result_schema(id_type, row=T.LongType(), end=T.LongType())
-    names = ["ids", "rows", "ends", "n_a", "n_b", "groups", "links", "run_links", "members", "doc_members"]
+    schema, arrow = _result_schema(id_type, groups=T.BinaryType(), row=T.LongType(), end=T.LongType())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                ids, rows, ends, n_a, n_b, groups, *packed, totals, best = (c[i] for c in batch.columns)
-                links, run_links, members, doc_members = (np.frombuffer(p.as_py(), "<u4") for p in packed)
-                runs, at = _starts(run_links.astype(np.int64)), _starts(doc_members.astype(np.int64))
-
-                def summed(values: np.ndarray) -> np.ndarray:
-                    """Values of links, added up for each document."""
-                    return np.diff(_starts(np.diff(_starts(values)[runs])[members])[at])
-
-                of_link = lambda column: np.array(column.as_py() or [], np.int64)[links]
-                n_a, n_b = (np.array(n.as_py()) for n in (n_a, n_b))
-                n_links = summed(np.ones(len(links), np.int64))
-                text = [g.decode() for g in groups.as_py()]
-                yield batch_of(
-                    (ids.as_py(), n_a, n_b, n_a + n_b - n_links, n_links, summed(of_link(best)),
-                     summed(of_link(totals)), text, rows.as_py(), ends.as_py()),
-                    arrow,
-                )
-
+            for row in zip(*batch.columns):
+                ids, rows, ends, n_a, n_b, n_links, groups, links, totals, best = (c.as_py() for c in row)
+                n_a, n_b, n_links = map(np.array, (n_a, n_b, n_links))
+                links = np.frombuffer(zstandard.decompress(links), _width(len(totals or [])))
+                at = _starts(n_links)
+                summed = lambda values: np.diff(_starts(np.array(values or [], np.int64)[links])[at])
+                numbers = n_a, n_b, n_a + n_b - n_links, n_links, summed(best), summed(totals)
+                yield batch_of((ids, *numbers, groups, rows, ends), arrow)
+
+    names = ["ids", "rows", "ends", "n_a", "n_b", "n_links", "groups", "links"]
     return blocks.join(known, "block", "left").select(*names, "totals", "best").mapInArrow(score, schema)
 
 
@@ -544,7 +562,7 @@ def _join_parts(id_type: T.DataType, digest: bool):
                     row, held = of_row, [doc_id, np.zeros(len(numbers), np.int64), hashlib.sha256() if digest else []]
                     separator = b""
                 held[1] += numbers
-                groups = groups.encode()
+                groups = zstandard.decompress(groups)
                 if digest and groups:  # without the mark after the text's last group
                     held[2].update(separator + groups[:-1])
                     separator = b";"
