@@ -34,7 +34,8 @@ from hostgraph.plans import lookup, report
 from hostgraph.sources import messages as msg
 from hostgraph.sources import spool
 from hostgraph.sources.archive import archive_hour_span, scan_archive
-from hostgraph.session import run_folder
+from hostgraph.schemas import LOG_TOPIC, RANGE_REQUEST_TOPIC, WATCH_TOPIC
+from hostgraph.session import run_folder, written_once
 from hostgraph.sources.sinks import (
     published,
     range_result_messages,
@@ -307,10 +308,11 @@ def _log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_log_messages(
     spark: SparkSession, tables_dir: str, output_root: str | None = None
 ) -> DataFrame:
-    """Valid connection messages of the log topic; invalid ones are set aside."""
-    bad = quarantine_bad_messages(spark, tables_dir)
-    bad.write.parquet(run_folder(spark, "bad-messages", output_root))
-    return _log_messages(spark, tables_dir)
+    """Valid connection messages of the log topic; invalid ones are set aside.  Payloads
+    are checked once."""
+    parsed = written_once(msg.parse_log_messages(table(spark, tables_dir, "log_messages")))
+    msg.bad_messages(parsed).write.parquet(run_folder(spark, "bad-messages", output_root))
+    return msg.good_messages(parsed)
 
 
 def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -339,23 +341,18 @@ def parsed_log_lines(
     spark: SparkSession, tables_dir: str, spool_root: str = DEFAULT_SPOOL_ROOT
 ) -> DataFrame:
     """Good log lines with their archive hour (what ingestion appends)."""
-    return spool.parse_log_lines(_lines(spark, tables_dir), _layout(spool_root))
+    return spool.log_records(spool.classify_lines(_lines(spark, tables_dir), _layout(spool_root)))
 
 
-def _set_aside(
-    spark: SparkSession,
-    tables_dir: str,
-    spool_root: str,
-    output_root: str | None,
-    *folders: str,
-) -> str:
-    """Writes the bad lines of the named input folders of the layout, or of all three,
-    into error folders; returns where those lie."""
-    layout = _layout(spool_root)
-    path = run_folder(spark, "bad-lines", output_root)
-    chosen = tuple(getattr(layout, f) for f in folders) or None
-    spool.quarantine_spool(_lines(spark, tables_dir), layout, path, chosen)
-    return path
+def _classified(
+    spark: SparkSession, tables_dir: str, spool_root: str, output_root: str | None, *topics: str
+) -> DataFrame:
+    """Lines of the folders of ``topics``, or of all three, read and classified once; the
+    bad ones among them are written into error folders."""
+    lines = spool.classify_lines(_lines(spark, tables_dir), _layout(spool_root))
+    lines = written_once(lines.where(F.col("topic").isin(*topics)) if topics else lines)
+    spool.write_quarantine(spool.bad_lines(lines), run_folder(spark, "bad-lines", output_root))
+    return lines
 
 
 def ingest_range_request_files(
@@ -365,8 +362,8 @@ def ingest_range_request_files(
     output_root: str | None = None,
 ) -> DataFrame:
     """Good lines of the range-request spool folder; bad ones are set aside."""
-    _set_aside(spark, tables_dir, spool_root, output_root, "range_requests")
-    return spool.parse_range_request_lines(_lines(spark, tables_dir), _layout(spool_root))
+    lines = _classified(spark, tables_dir, spool_root, output_root, RANGE_REQUEST_TOPIC)
+    return spool.range_request_records(lines)
 
 
 def ingest_watch_request_files(
@@ -376,8 +373,7 @@ def ingest_watch_request_files(
     output_root: str | None = None,
 ) -> DataFrame:
     """Good lines of the watch-request spool folder, timed by file; bad ones are set aside."""
-    _set_aside(spark, tables_dir, spool_root, output_root, "watch_requests")
-    return spool.parse_watch_request_lines(_lines(spark, tables_dir), _layout(spool_root))
+    return spool.watch_request_records(_classified(spark, tables_dir, spool_root, output_root, WATCH_TOPIC))
 
 
 def quarantine_bad_lines(
@@ -388,14 +384,17 @@ def quarantine_bad_lines(
 ) -> DataFrame:
     """Bad lines of the three spool folders with a reason, read back from the error
     folders that they are written to."""
-    return spool.read_quarantine(spark, _set_aside(spark, tables_dir, spool_root, output_root))
+    path = run_folder(spark, "bad-lines", output_root)
+    classified = spool.classify_lines(_lines(spark, tables_dir), _layout(spool_root))
+    spool.write_quarantine(spool.bad_lines(classified), path)
+    return spool.read_quarantine(spark, path)
 
 
 def failed_input_files(
     spark: SparkSession, tables_dir: str, spool_root: str = DEFAULT_SPOOL_ROOT
 ) -> DataFrame:
     """Spool files holding at least one bad line."""
-    return spool.failed_input_files(_lines(spark, tables_dir), _layout(spool_root))
+    return spool.failed_input_files(spool.classify_lines(_lines(spark, tables_dir), _layout(spool_root)))
 
 
 def publish_spool_records(
@@ -406,8 +405,7 @@ def publish_spool_records(
 ) -> DataFrame:
     """Good spool records published as topic messages, read back from the files; bad
     lines are set aside."""
-    _set_aside(spark, tables_dir, spool_root, output_root)
-    messages = spool_record_messages(_lines(spark, tables_dir), _layout(spool_root))
+    messages = spool_record_messages(_classified(spark, tables_dir, spool_root, output_root))
     return published(messages, run_folder(spark, "spool-records", output_root))
 
 
@@ -418,8 +416,9 @@ def hourly_report_from_files(
     output_root: str | None = None,
 ) -> DataFrame:
     """The hourly report straight from spool files; bad lines are set aside."""
-    _set_aside(spark, tables_dir, spool_root, output_root, "logs", "watch_requests")
-    return report.hourly_report_from_files(_lines(spark, tables_dir), _layout(spool_root))
+    return report.hourly_report_from_files(
+        _classified(spark, tables_dir, spool_root, output_root, LOG_TOPIC, WATCH_TOPIC)
+    )
 
 
 def answer_range_request_files(
@@ -430,10 +429,8 @@ def answer_range_request_files(
 ) -> DataFrame:
     """Range-request spool lines answered against the archive.  Answers are published
     as messages keyed by the request and read back; bad lines are set aside."""
-    _set_aside(spark, tables_dir, spool_root, output_root, "range_requests")
-    answers = lookup.answer_range_request_files(
-        _lines(spark, tables_dir), _layout(spool_root), archive(spark, tables_dir)
-    )
+    lines = _classified(spark, tables_dir, spool_root, output_root, RANGE_REQUEST_TOPIC)
+    answers = lookup.answer_range_request_files(lines, archive(spark, tables_dir))
     messages = with_result_message(answers)
     return published(messages, run_folder(spark, "range-results", output_root)).select(*answers.columns)
 

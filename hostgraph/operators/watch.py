@@ -193,6 +193,38 @@ def build_report(
     )
 
 
+def report_from_edges(keys: DataFrame, edges: DataFrame) -> DataFrame:
+    """The hourly report for ``keys`` (``windowStart, hostname``) from the hour's distinct
+    edges with their number of connections: ``windowStart, source, dest, connections``."""
+    oriented = orient_connections(edges.withColumn("time", F.col("windowStart")), extra=("windowStart",))
+    watched = keys.select("windowStart", F.col("hostname").alias("host"))
+    peers = lambda direction: F.sort_array(F.collect_list(F.when(F.col("direction") == direction, F.col("peer"))))
+    sets = (
+        oriented.join(watched, ["windowStart", "host"], "left_semi")
+        .groupBy("windowStart", F.col("host").alias("hostname"))
+        .agg(peers("in").alias("inbound"), peers("out").alias("outbound"))
+    )
+    counts = edges.groupBy("windowStart", F.col("source").alias("hostname")).agg(F.sum("connections").alias("count"))
+    busiest = busiest_of(counts).select("windowStart", F.struct("hostname", "count").alias("busiest"))
+    report = keys.join(sets, ["windowStart", "hostname"], "left").join(busiest, "windowStart", "left")
+    return report.select(
+        "windowStart",
+        F.col("hostname").alias("hostnameRequest"),
+        F.coalesce("inbound", empty_names()).alias("hostConnected"),
+        F.coalesce("outbound", empty_names()).alias("hostReceived"),
+        F.coalesce("busiest", no_count()).alias("hostWithMostConnections"),
+    )
+
+
+def names_in_hours(names: DataFrame, hours: list[int]) -> DataFrame:
+    """Every distinct ``hostname`` of a standing watchlist in each of ``hours``:
+    ``windowStart, hostname``.
+
+    That is the size of the report asked for; the names stay distributed."""
+    listed = F.array(*(F.lit(h).cast("long") for h in hours)).cast("array<bigint>")
+    return names.select("hostname").distinct().select(F.explode(listed).alias("windowStart"), "hostname")
+
+
 def idle_watched_hosts(keys: DataFrame, connections: DataFrame) -> DataFrame:
     """Watched keys without any traffic in their hour:
     ``windowStart, hostnameRequest, ever_seen``.

@@ -3,18 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hostgraph.functions.hours import as_instants, epoch_millis
 from hostgraph.operators.connections import with_hour
-from hostgraph.operators.watch import build_report, watch_keys
+from hostgraph.operators.watch import build_report, names_in_hours, watch_keys, watched_hours
 from hostgraph.sources.messages import read_log_messages
-from hostgraph.sources.spool import (
-    SpoolLayout,
-    parse_log_lines,
-    parse_watch_request_lines,
-)
 from hostgraph.sources.sinks import hourly_report_messages
+from hostgraph.sources.spool import log_records, watch_request_records
 
 
 def hourly_report(connections: DataFrame, watch_requests: DataFrame) -> DataFrame:
@@ -30,16 +25,9 @@ def hourly_report_static_watchlist(connections: DataFrame, watch_requests: DataF
     not per row), so it is gathered once and expanded next to each distinct
     watched name; the names themselves stay distributed.
     """
-    hours = [
-        int(r["windowStart"])
-        for r in with_hour(connections).select("windowStart").distinct().collect()
-    ]
-    hours = sorted(hours)
+    hours = watched_hours(with_hour(connections))
     names = watch_requests.select("hostname").distinct()
-    keys = names.select(
-        F.explode(F.array(*[F.lit(h).cast("long") for h in hours])).alias("windowStart"),
-        "hostname",
-    )
+    keys = names_in_hours(names, hours)
     return build_report(keys, connections, hours=hours, names=names)
 
 
@@ -56,13 +44,12 @@ def hourly_report_arrival_clock(messages: DataFrame, watch_requests: DataFrame)
     return build_report(watch_keys(requests), connections)
 
 
-def hourly_report_from_files(lines: DataFrame, layout: SpoolLayout) -> DataFrame:
-    """The report straight from spool files: good log lines are the
-    connections, good watch lines (timed by file modification) the requests;
-    bad lines are left out (see :func:`hostgraph.sources.spool.quarantine_bad_lines`)."""
-    connections = parse_log_lines(lines, layout).select("time", "source", "dest")
-    requests = parse_watch_request_lines(lines, layout)
-    return build_report(watch_keys(requests), connections)
+def hourly_report_from_files(classified: DataFrame) -> DataFrame:
+    """The report straight from lines of spool files, as
+    :func:`hostgraph.sources.spool.classify_lines` returns them: good log lines are the
+    connections, good watch lines (timed by file modification) the requests."""
+    connections = log_records(classified).select("time", "source", "dest")
+    return build_report(watch_keys(watch_request_records(classified)), connections)
 
 
 def publish_hourly_reports(connections: DataFrame, watch_requests: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def scan_archive(spark: SparkSession, path: str) -> DataFrame:
     Every call lists the files again, so files appended after an earlier read
     are seen by the next one.  Repeated rows are kept as stored.
     """
-    return spark.read.schema(ARCHIVE_DDL).parquet(path)
+    return spark.read.schema(ARCHIVE_DDL).parquet(path).select("time", "source", "dest", "date")
 
 
 def with_date(connections: DataFrame) -> DataFrame:
@@ -35,8 +35,10 @@ def write_archive(
     path: str,
     max_records_per_file: int = 5_000_000,
     mode: str = "append",
+    extra: tuple[str, ...] = (),
 ) -> None:
-    """Append ``connections`` (time, source, dest[, date]) to the archive at ``path``.
+    """Append ``connections`` (time, source, dest[, date]) to the archive at ``path``,
+    with the ``extra`` columns that tell where rows came from.
 
     The ``rebalance`` hint shuffles rows by hour and lets adaptive execution
     merge small hours and split a busy one across several tasks, so each hour
@@ -47,7 +49,7 @@ def write_archive(
     """
     if "date" not in connections.columns:
         connections = with_date(connections)
-    rows = connections.select("time", "source", "dest", "date").hint("rebalance", "date")
+    rows = connections.select("time", "source", "dest", *extra, "date").hint("rebalance", "date")
     (
         rows.write.mode(mode)
         .option("maxRecordsPerFile", max_records_per_file)

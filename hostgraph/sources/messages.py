@@ -75,17 +75,25 @@ def parse_log_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def good_messages(parsed: DataFrame) -> DataFrame:
+    """The valid ones of :func:`parse_log_messages`:
+    ``partition, offset, timestamp, time, source, dest``."""
+    return parsed.where(F.col("valid")).select("partition", "offset", "timestamp", "time", "source", "dest")
+
+
+def bad_messages(parsed: DataFrame) -> DataFrame:
+    """The invalid ones of :func:`parse_log_messages`, tombstones included:
+    ``partition, offset, timestamp, value, reason``."""
+    return parsed.where(~F.col("valid")).select("partition", "offset", "timestamp", "value", "reason")
+
+
 def read_log_messages(messages: DataFrame) -> DataFrame:
     """Valid connection messages: ``partition, offset, timestamp, time, source, dest``.
 
     Redeliveries are kept (each is its own message); names are decoded from
     JSON and otherwise untouched.
     """
-    return (
-        parse_log_messages(messages)
-        .where(F.col("valid"))
-        .select("partition", "offset", "timestamp", "time", "source", "dest")
-    )
+    return good_messages(parse_log_messages(messages))
 
 
 def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
@@ -93,11 +101,7 @@ def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
 
     Together with :func:`read_log_messages` this holds every message once.
     """
-    return (
-        parse_log_messages(messages)
-        .where(~F.col("valid"))
-        .select("partition", "offset", "timestamp", "value", "reason")
-    )
+    return bad_messages(parse_log_messages(messages))
 
 
 def read_watch_messages(messages: DataFrame) -> DataFrame:

@@ -17,42 +17,19 @@ from hostgraph.schemas import (
     RANGE_REQUEST_TOPIC,
     RANGE_RESULT_TOPIC,
     REPORT_TOPIC,
-    WATCH_TOPIC,
 )
-from hostgraph.sources.spool import (
-    SpoolLayout,
-    parse_log_lines,
-    parse_range_request_lines,
-    parse_watch_request_lines,
-)
-
 
-def spool_record_messages(lines: DataFrame, layout: SpoolLayout) -> DataFrame:
-    """Good records of the three spool folders as messages:
+def spool_record_messages(classified: DataFrame) -> DataFrame:
+    """Good records of :func:`hostgraph.sources.spool.classify_lines` as messages:
     ``path, line_no, topic, key, value`` with a null key.  Bad lines are not
     published (they go to the quarantine)."""
-    logs = parse_log_lines(lines, layout).select(
-        "path",
-        "line_no",
-        F.lit(LOG_TOPIC).alias("topic"),
-        F.to_json(F.struct("time", "source", "dest")).alias("value"),
-    )
-    ranges = parse_range_request_lines(lines, layout).select(
-        "path",
-        "line_no",
-        F.lit(RANGE_REQUEST_TOPIC).alias("topic"),
-        F.to_json(F.struct("initDatetime", "endDatetime", "hostname")).alias("value"),
-    )
-    watches = parse_watch_request_lines(lines, layout).select(
-        "path",
-        "line_no",
-        F.lit(WATCH_TOPIC).alias("topic"),
-        F.to_json(F.struct("hostname", "requestTime")).alias("value"),
+    value = (
+        F.when(F.col("topic") == LOG_TOPIC, F.to_json(F.struct("time", "source", "dest")))
+        .when(F.col("topic") == RANGE_REQUEST_TOPIC, F.to_json(F.struct("initDatetime", "endDatetime", "hostname")))
+        .otherwise(F.to_json(F.struct("hostname", "requestTime")))
     )
-    return (
-        logs.unionByName(ranges)
-        .unionByName(watches)
-        .select("path", "line_no", "topic", F.lit(None).cast("string").alias("key"), "value")
+    return classified.where(F.col("reason").isNull()).select(
+        "path", "line_no", "topic", F.lit(None).cast("string").alias("key"), value.alias("value")
     )
 
 

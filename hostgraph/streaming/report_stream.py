@@ -1,115 +1,77 @@
 """Hourly peer sets and reports as Structured Streaming queries.
 
-All three queries share one stateful shape.  Valid log messages are oriented
-both ways and unioned with watch requests into one stream of
-``(ts, host, kind, peer)`` rows (``kind`` is ``in``, ``out`` or ``req``); one
-watermark is set *after* the union (so an idle request stream never holds
-windows open), and a single aggregate per ``(1-hour window, host)`` keeps the
-inbound and outbound peer sets, the host's outbound row count and whether the
-host was watched in that hour.  A join of streaming aggregates is not
-needed: every table of the report shares the key ``(host, hour)``.
-
-* :func:`hourly_report_updates` - update mode: every trigger re-emits the
-  reports of watched keys that changed (a changelog), busiest host left as
-  the sentinel.
-* :func:`hourly_report_final` - append mode: one final report per watched key
-  once its hour plus the grace period has passed; the busiest host is computed
-  from all hosts of that closed hour before unwatched hosts are dropped.
-* :func:`hourly_peer_sets_stream` - append mode peer sets of every host.
-
-Windows are epoch-aligned; a message's hour comes from its own ``time``.
-Rows late by more than the grace period are dropped by the watermark.
-Outputs go through ``foreachBatch`` writers that overwrite the batch's own
-folder, so a replayed batch never duplicates output; the checkpoint restores
-offsets and window state on restart.
+Final reports keep one small entry of state per hour, source and destination: the number
+of connections.  When an hour and the grace period are over, all of its entries leave the
+state in one micro-batch, and the report is built from them with batch operators.  So no
+host's set of peers is ever one value in the state, however large it is.
+
+* :func:`hourly_report_final` - one report per watch request's host and hour;
+* :func:`hourly_report_watchlist` - reports on a standing list of hosts, in every hour;
+* :func:`hourly_peer_sets_stream` - the peer sets of every host;
+* :func:`hourly_report_updates` - a changelog instead: every trigger emits the reports
+  that changed.  Each of them needs its whole peer sets, so the state holds these.
+
+Log messages and watch requests form one stream with one watermark, so an idle request
+topic never holds hours open.  Hours are aligned to the epoch and taken from each row's own
+time, or from its arrival (``clock="arrival"``).  The watermark drops rows later than the
+grace period.  Outputs replace those of an earlier attempt at the same micro-batch, and the
+checkpoint restores offsets and state after a restart.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hostgraph.functions.hours import epoch_millis
-from hostgraph.operators.busiest import busiest_of
 from hostgraph.operators.connections import orient_connections
-from hostgraph.operators.watch import empty_names, no_count
-from hostgraph.schemas import MAX_CALENDAR_MS, MIN_CALENDAR_MS, REPORT_TOPIC
+from hostgraph.operators.watch import empty_names, names_in_hours, no_count, report_from_edges, watched_hours
+from hostgraph.schemas import GRACE_MS, HOUR_MS, REPORT_TOPIC
 from hostgraph.sources.messages import read_log_messages
 from hostgraph.sources.sinks import batch_sink
 
-# Event times outside these bounds cannot be turned into timestamps.
-_MIN_EVENT_MS = MIN_CALENDAR_MS
-_MAX_EVENT_MS = MAX_CALENDAR_MS
-
-WINDOW = "1 hour"
-GRACE = "5 minutes"
+#: Times are turned into timestamps, which count microseconds, for the watermark only.
+#: Those that would not fit, from clocks that count nanoseconds, stop here.
+_LAST_MS = 9_000_000_000_000_000
 
 
-def _event_ts(col: str) -> F.Column:
-    return F.timestamp_millis(F.col(col))
+def _timed(rows: DataFrame, time: str, clock: str, window_ms: int) -> DataFrame:
+    """Adds ``ts``, for the watermark, and ``windowStart``, exact for any whole number."""
+    time = epoch_millis("timestamp") if clock == "arrival" else F.col(time)
+    bounded = F.greatest(F.least(time, F.lit(_LAST_MS)), F.lit(-_LAST_MS))
+    return rows.withColumn("ts", F.timestamp_millis(bounded)).withColumn(
+        "windowStart", F.try_subtract(time, F.pmod(time, F.lit(window_ms)))
+    )
 
 
-def _windowable(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col).between(_MIN_EVENT_MS, _MAX_EVENT_MS))
+def _windows(rows: DataFrame, window_ms: int, grace_ms: int, *keys: str):
+    """``rows`` grouped by window and ``keys``, with late ones dropped."""
+    late = rows.withWatermark("ts", f"{grace_ms} milliseconds")
+    return late.groupBy(F.window("ts", f"{window_ms} milliseconds"), "windowStart", *keys)
 
 
-def tagged_events(log_messages: DataFrame, watch_requests: DataFrame | None = None) -> DataFrame:
-    """``ts, host, kind, peer`` rows from valid log messages (both directions)
-    and, when given, watch requests (``kind='req'``, no peer)."""
-    connections = _windowable(
-        read_log_messages(log_messages).select("time", "source", "dest"), "time"
-    )
-    oriented = orient_connections(connections).select(
-        _event_ts("time").alias("ts"),
-        "host",
-        F.col("direction").alias("kind"),
-        "peer",
-    )
-    if watch_requests is None:
-        return oriented
-    requests = _windowable(watch_requests, "requestTime").select(
-        _event_ts("requestTime").alias("ts"),
-        F.col("hostname").alias("host"),
-        F.lit("req").alias("kind"),
-        F.lit(None).cast("string").alias("peer"),
-    )
-    return oriented.unionByName(requests)
-
-
-def hourly_state(events: DataFrame, window: str = WINDOW, grace: str = GRACE) -> DataFrame:
-    """The shared aggregate: ``windowStart, host, inbound, outbound, out_count,
-    requested`` per hour window and host, with ``grace`` lateness allowed."""
-    is_in = F.col("kind") == "in"
-    is_out = F.col("kind") == "out"
-    return (
-        events.withWatermark("ts", grace)
-        .groupBy(F.window("ts", window).alias("w"), "host")
-        .agg(
-            F.array_sort(F.collect_set(F.when(is_in, F.col("peer")))).alias("inbound"),
-            F.array_sort(F.collect_set(F.when(is_out, F.col("peer")))).alias("outbound"),
-            F.count_if(is_out).alias("out_count"),
-            F.bool_or(F.col("kind") == "req").alias("requested"),
-        )
-        .select(
-            epoch_millis(F.col("w.start")).alias("windowStart"),
-            "host",
-            "inbound",
-            "outbound",
-            "out_count",
-            "requested",
+def hourly_edges(
+    log_messages: DataFrame,
+    watch_requests: DataFrame | None = None,
+    clock: str = "event",
+    window_ms: int = HOUR_MS,
+    grace_ms: int = GRACE_MS,
+) -> DataFrame:
+    """A stream of ``windowStart, source, dest, hostname, connections``: per hour, each
+    distinct pair of connected hosts and each requested host (``hostname``)."""
+    rows = _timed(read_log_messages(log_messages), "time", clock, window_ms)
+    rows = rows.select("ts", "windowStart", "source", "dest", F.lit(None).cast("string").alias("hostname"))
+    if watch_requests is not None:
+        nothing = F.lit(None).cast("string")
+        requests = _timed(watch_requests, "requestTime", clock, window_ms)
+        rows = rows.unionByName(
+            requests.select("ts", "windowStart", nothing.alias("source"), nothing.alias("dest"), "hostname")
         )
-    )
-
-
-def _report_columns(df: DataFrame, busiest: F.Column) -> DataFrame:
-    return df.select(
-        "windowStart",
-        F.col("host").alias("hostnameRequest"),
-        F.coalesce("inbound", empty_names()).alias("hostConnected"),
-        F.coalesce("outbound", empty_names()).alias("hostReceived"),
-        busiest.alias("hostWithMostConnections"),
-    )
+    counted = _windows(rows, window_ms, grace_ms, "source", "dest", "hostname").agg(F.count("*").alias("connections"))
+    return counted.drop("window")
 
 
 def _with_messages(reports: DataFrame) -> DataFrame:
@@ -123,7 +85,7 @@ def _with_messages(reports: DataFrame) -> DataFrame:
     )
 
 
-def _start(df: DataFrame, mode: str, output, checkpoint: str, trigger: dict | None, name: str):
+def _start(df: DataFrame, mode: str, output, checkpoint: str, trigger: dict | None, name: str | None):
     writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
     writer = writer.queryName(name) if name else writer
     if trigger:
@@ -131,77 +93,81 @@ def _start(df: DataFrame, mode: str, output, checkpoint: str, trigger: dict | No
     return writer.foreachBatch(output).start()
 
 
-def hourly_report_updates(
+def _start_closed(
+    edges: DataFrame,
+    results: Callable[[DataFrame], DataFrame],
+    output_path: str | None,
+    checkpoint: str,
+    trigger: dict | None,
+    name: str | None,
+    output_kafka: dict[str, str] | None = None,
+) -> StreamingQuery:
+    """Publishes ``results`` of the hours that close in each micro-batch."""
+    write = batch_sink(output_path, output_kafka)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        # Results read the closed hours several times; they are computed once.
+        closed = batch.persist()
+        try:
+            write(results(closed), batch_id)
+        finally:
+            closed.unpersist()
+
+    return _start(edges, "append", emit, checkpoint, trigger, name)
+
+
+def hourly_report_final(
     log_messages: DataFrame,
     watch_requests: DataFrame,
     output_path: str | None,
     checkpoint: str,
     trigger: dict | None = None,
-    window: str = WINDOW,
-    grace: str = GRACE,
+    window_ms: int = HOUR_MS,
+    grace_ms: int = GRACE_MS,
     name: str | None = None,
     output_kafka: dict[str, str] | None = None,
+    clock: str = "event",
 ) -> StreamingQuery:
-    """Changelog of watched hosts' reports, coalesced per trigger.
+    """One final report per requested host and hour, after the hour has closed.
 
-    Each trigger writes the changed reports of watched keys (with report-topic
-    ``topic, key, value`` columns) to ``<output_path>/batch_id=<n>``.  The last
-    update per key is the current report; see :func:`latest_updates`.  With
-    ``output_kafka`` the messages go to the report topic instead.
+    All entries of an hour close in the same micro-batch, so the busiest host is exact for
+    the rows that the stream kept.  With ``clock="arrival"`` hours are those in which
+    messages and requests arrive; requests then need no time of their own, and nothing is
+    late.  With ``output_kafka`` the messages go to the report topic.
     """
-    state = hourly_state(tagged_events(log_messages, watch_requests), window, grace)
-    reports = _with_messages(_report_columns(state.where("requested"), no_count()))
-    return _start(reports, "update", batch_sink(output_path, output_kafka), checkpoint, trigger, name)
 
+    def reports(closed: DataFrame) -> DataFrame:
+        keys = closed.where("hostname is not null").select("windowStart", "hostname")
+        return _with_messages(report_from_edges(keys, closed.where("hostname is null")))
 
-def final_reports(closed: DataFrame) -> DataFrame:
-    """Reports of watched keys from a batch of closed ``hourly_state`` rows.
-
-    The busiest host (most outbound rows, ties to the smallest name) is taken
-    over every host of the hour before unwatched hosts are dropped.
-    """
-    counts = closed.where(F.col("out_count") > 0).select(
-        "windowStart", F.col("host").alias("hostname"), F.col("out_count").alias("count")
-    )
-    best = busiest_of(counts).select(
-        "windowStart", F.struct("hostname", "count").alias("busiest")
-    )
-    watched = closed.where("requested").join(best, "windowStart", "left")
-    return _with_messages(
-        _report_columns(watched, F.coalesce(F.col("busiest"), no_count()))
-    )
+    edges = hourly_edges(log_messages, watch_requests, clock, window_ms, grace_ms)
+    return _start_closed(edges, reports, output_path, checkpoint, trigger, name, output_kafka)
 
 
-def hourly_report_final(
+def hourly_report_watchlist(
     log_messages: DataFrame,
-    watch_requests: DataFrame,
+    watchlist: DataFrame,
     output_path: str | None,
     checkpoint: str,
     trigger: dict | None = None,
-    window: str = WINDOW,
-    grace: str = GRACE,
+    window_ms: int = HOUR_MS,
+    grace_ms: int = GRACE_MS,
     name: str | None = None,
     output_kafka: dict[str, str] | None = None,
 ) -> StreamingQuery:
-    """One final report per watched key after its hour closes (append mode).
+    """One final report per host of a standing ``watchlist`` (``hostname``, not a stream)
+    and hour with traffic, after the hour has closed; idle hosts get one too.
 
-    All keys of an hour close in the same micro-batch (one watermark), so the
-    batch holds every host of that hour and the busiest host is exact for the
-    rows the stream kept.  With ``output_kafka`` the messages go to the report topic.
+    The list is read again for every micro-batch, so changes take effect with the next
+    hour that closes.
     """
-    state = hourly_state(tagged_events(log_messages, watch_requests), window, grace)
-    write = batch_sink(output_path, output_kafka)
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        # The closed hours are read twice (busiest host, watched rows); keep
-        # them so the micro-batch is computed once.
-        closed = batch.persist()
-        try:
-            write(final_reports(closed), batch_id)
-        finally:
-            closed.unpersist()
+    def reports(closed: DataFrame) -> DataFrame:
+        # Only the hours that close together reach the driver.
+        return _with_messages(report_from_edges(names_in_hours(watchlist, watched_hours(closed)), closed))
 
-    return _start(state, "append", emit, checkpoint, trigger, name)
+    edges = hourly_edges(log_messages, None, "event", window_ms, grace_ms)
+    return _start_closed(edges, reports, output_path, checkpoint, trigger, name, output_kafka)
 
 
 def hourly_peer_sets_stream(
@@ -209,18 +175,60 @@ def hourly_peer_sets_stream(
     output_path: str,
     checkpoint: str,
     trigger: dict | None = None,
-    window: str = WINDOW,
-    grace: str = GRACE,
+    window_ms: int = HOUR_MS,
+    grace_ms: int = GRACE_MS,
     name: str | None = None,
 ) -> StreamingQuery:
     """Final inbound and outbound peer sets of every host and hour with traffic."""
-    state = hourly_state(tagged_events(log_messages), window, grace).select(
-        "windowStart",
-        "host",
-        F.coalesce("inbound", empty_names()).alias("inbound"),
-        F.coalesce("outbound", empty_names()).alias("outbound"),
+
+    def sets(closed: DataFrame) -> DataFrame:
+        oriented = orient_connections(closed.withColumn("time", F.col("windowStart")), extra=("windowStart",))
+        peers = lambda way: F.sort_array(F.collect_list(F.when(F.col("direction") == way, F.col("peer"))))
+        return oriented.groupBy("windowStart", "host").agg(peers("in").alias("inbound"), peers("out").alias("outbound"))
+
+    edges = hourly_edges(log_messages, None, "event", window_ms, grace_ms)
+    return _start_closed(edges, sets, output_path, checkpoint, trigger, name)
+
+
+def hourly_report_updates(
+    log_messages: DataFrame,
+    watch_requests: DataFrame,
+    output_path: str | None,
+    checkpoint: str,
+    trigger: dict | None = None,
+    window_ms: int = HOUR_MS,
+    grace_ms: int = GRACE_MS,
+    name: str | None = None,
+    output_kafka: dict[str, str] | None = None,
+) -> StreamingQuery:
+    """Changelog of watched hosts' reports, coalesced per trigger.
+
+    Each trigger writes the changed reports of watched keys (with report-topic
+    ``topic, key, value`` columns) to ``<output_path>/batch_id=<n>``.  The last
+    update per key is the current report; see :func:`latest_updates`.  The busiest host is
+    left open.  With ``output_kafka`` the messages go to the report topic instead.
+    """
+    log = _timed(read_log_messages(log_messages), "time", "event", window_ms)
+    columns = ("ts", "windowStart", "host", "direction", "peer")
+    rows = orient_connections(log, extra=("ts", "windowStart")).select(*columns)
+    requests = _timed(watch_requests, "requestTime", "event", window_ms).select(
+        "ts", "windowStart", F.col("hostname").alias("host"), F.lit("request").alias("direction"),
+        F.lit(None).cast("string").alias("peer"),
+    )
+    peers = lambda way: _sorted_set(F.when(F.col("direction") == way, F.col("peer")))
+    changed = (
+        _windows(rows.unionByName(requests), window_ms, grace_ms, "host")
+        .agg(peers("in").alias("hostConnected"), peers("out").alias("hostReceived"),
+             F.bool_or(F.col("direction") == "request").alias("requested"))
+        .where("requested")
+        .select("windowStart", F.col("host").alias("hostnameRequest"), "hostConnected", "hostReceived",
+                no_count().alias("hostWithMostConnections"))
     )
-    return _start(state, "append", batch_sink(output_path), checkpoint, trigger, name)
+    return _start(_with_messages(changed), "update", batch_sink(output_path, output_kafka), checkpoint, trigger, name)
+
+
+def _sorted_set(values: Column) -> Column:
+    return F.coalesce(F.array_sort(F.collect_set(values)), empty_names())
 
 
 def latest_updates(changelog: DataFrame, keys: tuple[str, ...] = ("windowStart", "hostnameRequest")) -> DataFrame:

@@ -73,14 +73,14 @@ LOG_LINES = [
 def test_log_line_classification(spark):
     df = _lines(spark, "logs", [t for t, _ in LOG_LINES])
     classified = {
-        r["line_no"]: r["reason"] is None for r in spool.classify_log_lines(df, LAYOUT).collect()
+        r["line_no"]: r["reason"] is None for r in spool.classify_lines(df, LAYOUT).collect()
     }
     for i, (text, good) in enumerate(LOG_LINES, start=1):
         if good == "skip":
             assert i not in classified, repr(text)
         else:
             assert classified[i] == good, repr(text)
-    parsed = {r["line_no"]: r for r in spool.parse_log_lines(df, LAYOUT).collect()}
+    parsed = {r["line_no"]: r for r in spool.log_records(spool.classify_lines(df, LAYOUT)).collect()}
     assert parsed[10]["source"] == "a b" and parsed[10]["dest"] == "c"
     assert parsed[11]["dest"] == "b"
     assert parsed[12]["dest"] == "b\r"
@@ -88,11 +88,11 @@ def test_log_line_classification(spark):
 
 def test_good_plus_bad_equals_nonempty_lines(spark, data_root):
     lines = spark.read.parquet(f"{data_root}/odd/spool_lines.parquet")
-    bad = spool.quarantine_bad_lines(lines, LAYOUT).count()
+    bad = spool.bad_lines(spool.classify_lines(lines, LAYOUT)).count()
     good = (
-        spool.parse_log_lines(lines, LAYOUT).count()
-        + spool.parse_range_request_lines(lines, LAYOUT).count()
-        + spool.parse_watch_request_lines(lines, LAYOUT).count()
+        spool.log_records(spool.classify_lines(lines, LAYOUT)).count()
+        + spool.range_request_records(spool.classify_lines(lines, LAYOUT)).count()
+        + spool.watch_request_records(spool.classify_lines(lines, LAYOUT)).count()
     )
     nonempty = lines.where(
         F.regexp_extract("path", r"^/spool/(logs|hostnameByTime|hostnameAggByHour)/in/.*\.txt$", 1) != ""
@@ -102,10 +102,10 @@ def test_good_plus_bad_equals_nonempty_lines(spark, data_root):
 
 def test_request_lines(spark):
     ranges = _lines(spark, "hostnameByTime", ["5 1 h", "1 5 h", "1 5", "a 5 h", '1 2 "h x"'])
-    got = [tuple(r)[2:] for r in spool.parse_range_request_lines(ranges, LAYOUT).collect()]
+    got = [tuple(r)[2:] for r in spool.range_request_records(spool.classify_lines(ranges, LAYOUT)).collect()]
     assert got == [(5, 1, "h"), (1, 5, "h"), (1, 2, "h x")]
     watches = _lines(spark, "hostnameAggByHour", ["bee", "bee ", "a b", '"a b"', "Bee\r"])
-    got = [r["hostname"] for r in spool.parse_watch_request_lines(watches, LAYOUT).collect()]
+    got = [r["hostname"] for r in spool.watch_request_records(spool.classify_lines(watches, LAYOUT)).collect()]
     assert got == ["bee", "a b", "Bee"]
 
 

@@ -23,7 +23,7 @@ def test_spool_files_are_read_whole_and_numbered(spark, scratch_dir):
         fh.write(f"{T} x y\n")
     lines = spool.read_spool_files(spark, logs)
     layout = spool.SpoolLayout.under("file:" + os.path.join(scratch_dir, "spool"))
-    rows = {r["line_no"]: r for r in spool.classify_log_lines(lines, layout).collect()}
+    rows = {r["line_no"]: r for r in spool.classify_lines(lines, layout).collect()}
     assert sorted(rows) == [1, 3, 4, 5]
     assert rows[1]["reason"] is None and rows[1]["dest"] == "bee"
     assert rows[3]["source"] == "c d"
@@ -59,7 +59,7 @@ def test_message_files_round_trip(spark, scratch_dir):
         ],
         "path string, line_no int, line string, file_time timestamp",
     ).withColumn("file_time", F.timestamp_millis(F.lit(T + 7)))
-    messages = spool_record_messages(lines, spool.SpoolLayout.under("/spool"))
+    messages = spool_record_messages(spool.classify_lines(lines, spool.SpoolLayout.under("/spool")))
     values = {r["topic"]: json.loads(r["value"]) for r in messages.collect()}
     assert values == {
         "input-log-avro": {"time": T, "source": "ant", "dest": "bee"},
@@ -90,7 +90,7 @@ def test_quarantine_writes_one_error_folder_per_input_folder(spark, scratch_dir)
         "path string, line_no int, line string, file_time timestamp",
     )
     out = os.path.join(scratch_dir, "quarantine")
-    spool.quarantine_spool(lines, spool.SpoolLayout.under("/spool"), out)
+    spool.write_quarantine(spool.bad_lines(spool.classify_lines(lines, spool.SpoolLayout.under("/spool"))), out)
     folders = sorted(d for d in os.listdir(out) if d.startswith("folder="))
     assert folders == [
         "folder=_spool_hostnameAggByHour_in",
