@@ -80,3 +80,30 @@ def _reason(value: Column, unparsed: Column, time_t: Column, source_t: Column, d
         .when(dest_t == "VOID", F.lit("dest missing or null"))
         .when(dest_t != "STRING", F.concat(F.lit("dest is "), dest_t))
     )
+
+
+def with_request_payload(df: DataFrame, ranged: Column, value: str = "value", alias: str = "p") -> DataFrame:
+    """Add ``alias`` = ``struct(valid, reason, initDatetime, endDatetime, hostname)``.
+
+    A request is one JSON object whose ``hostname`` is a string (empty allowed) and, where
+    ``ranged`` is true, whose ``initDatetime`` and ``endDatetime`` are integers within BIGINT
+    range.  Other fields are ignored, and reversed ranges are valid.
+    """
+    v = F.col("_v")
+    parsed = df.withColumn("_v", _only_value(F.col(value))).withColumn("_ranged", ranged)
+    probed = parsed.select("*", *(_field_type(v, n).alias(f"_{n}") for n in ("initDatetime", "endDatetime", "hostname")))
+    is_object = F.col(value).rlike(r"^[ \t\r\n]*\{")
+    reason = (
+        F.when(F.col(value).isNull(), F.lit("null payload"))
+        .when(v.isNull() | ~is_object, F.lit("not a single JSON object"))
+        .when(F.col("_hostname") != "STRING", F.lit("hostname is no text"))
+    )
+    for name in ("initDatetime", "endDatetime"):
+        reason = reason.when(F.col("_ranged") & ~F.col(f"_{name}").isin(_INTEGER_TYPES), F.lit(f"{name} is no integer"))
+    checked = F.struct(
+        reason.isNull().alias("valid"),
+        reason.alias("reason"),
+        *(F.when(F.col("_ranged"), F.try_variant_get(v, f"$.{n}", "bigint")).alias(n) for n in ("initDatetime", "endDatetime")),
+        F.try_variant_get(v, "$.hostname", "string").alias("hostname"),
+    )
+    return evaluated_once(probed, df.columns, {alias: checked})

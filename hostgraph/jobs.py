@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostgraph.functions.hours import as_instants, hour_start, hour_text
-from hostgraph.operators import audit, busiest, graph, peers, watch
+from hostgraph.operators import audit, busiest, graph, peers, regularity, watch
 from hostgraph.operators.connections import orient_connections, tumbling_hour_window
 from hostgraph.operators.filters import (
     filter_destination,
@@ -33,14 +33,16 @@ from hostgraph.operators.range_join import count_range_request_sources
 from hostgraph.plans import lookup, report
 from hostgraph.sources import messages as msg
 from hostgraph.sources import spool
-from hostgraph.sources.archive import archive_hour_span, scan_archive
+from hostgraph.sources.archive import archive_hour_span, rebuild_archive, scan_archive
 from hostgraph.schemas import LOG_TOPIC, RANGE_REQUEST_TOPIC, WATCH_TOPIC
 from hostgraph.session import run_folder, written_once
 from hostgraph.sources.sinks import (
+    hourly_report_messages,
     published,
     range_result_messages,
     spool_record_messages,
     with_result_message,
+    write_messages,
 )
 
 # Where the three input folders live below the spool root.
@@ -292,6 +294,17 @@ def publish_hourly_reports(
     return published(messages, run_folder(spark, "hourly-reports", output_root))
 
 
+def correct_hourly_reports(
+    spark: SparkSession, tables_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Reports that missed late messages, corrected and published to the report topic."""
+    valid = written_once(_log_messages(spark, tables_dir))
+    corrected = report.corrected_reports(valid, audit.late_log_messages(valid), _watch(spark, tables_dir))
+    corrected = written_once(corrected)
+    write_messages(hourly_report_messages(corrected), run_folder(spark, "corrected-reports", output_root))
+    return corrected
+
+
 def idle_watched_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Watched keys without traffic in their hour, and whether the name exists."""
     keys = watch.watch_keys(_watch(spark, tables_dir))
@@ -435,6 +448,22 @@ def answer_range_request_files(
     return published(messages, run_folder(spark, "range-results", output_root)).select(*answers.columns)
 
 
+def repair_archive(
+    spark: SparkSession,
+    tables_dir: str,
+    spool_root: str = DEFAULT_SPOOL_ROOT,
+    output_root: str | None = None,
+) -> DataFrame:
+    """A new archive with every connection that the old one, the log topic or the log files
+    know, once; bad messages and bad lines are set aside."""
+    sources = [
+        archive(spark, tables_dir),
+        read_log_messages(spark, tables_dir, output_root),
+        spool.log_records(_classified(spark, tables_dir, spool_root, output_root, LOG_TOPIC)),
+    ]
+    return rebuild_archive(spark, sources, run_folder(spark, "repaired-archive", output_root))
+
+
 # --- graph -------------------------------------------------------------------
 
 
@@ -450,3 +479,20 @@ def host_connected_groups(
 ) -> DataFrame:
     """Connected groups of hosts linked by connections in the range."""
     return graph.connected_groups(archive(spark, tables_dir), start, end)
+
+
+def spread_from_host(
+    spark: SparkSession, tables_dir: str, *, origin: str, start: int, end: int
+) -> DataFrame:
+    """Hosts reachable from ``origin`` along successive connections, with the earliest time."""
+    return graph.spread_from_host(archive(spark, tables_dir), origin, start, end)
+
+
+def host_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every host's importance by who connects to it."""
+    return graph.host_importance(archive(spark, tables_dir))
+
+
+def regular_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How regular the intervals between the connections of frequent pairs are."""
+    return regularity.regular_connections(archive(spark, tables_dir))

@@ -97,6 +97,65 @@ def upstream_hosts_within_hops(
     return reached.where(F.col("hops") >= 1)
 
 
+def spread_from_host(connections: DataFrame, origin: str, start: int, end: int) -> DataFrame:
+    """Hosts that something starting at ``origin`` can have reached, and when at the earliest:
+    ``host, reachedAt``.
+
+    It moves along connections from ``start`` to ``end``, each not earlier than the one
+    before, through any number of hosts.  Every round follows the connections of the hosts
+    whose earliest arrival has just improved, and stops when none does; rounds are as many
+    as the longest chain needed has connections.
+    """
+    edges = filter_time_range(connections, start, end).where((F.col("source") != F.col("dest")) & (F.col("dest") != origin))
+    edges = written_once(edges.select("source", "dest", "time").distinct())
+    reached = connections.sparkSession.createDataFrame([], "host string, reachedAt long")
+    improved = connections.sparkSession.createDataFrame([(origin, start)], reached.schema)
+    while True:
+        arrivals = (
+            edges.join(improved.withColumnRenamed("host", "source"), "source")
+            .where(F.col("time") >= F.col("reachedAt"))
+            .groupBy(F.col("dest").alias("host"))
+            .agg(F.min("time").alias("arrival"))
+        )
+        known = arrivals.join(reached, "host", "left")
+        earlier = F.col("reachedAt").isNull() | (F.col("arrival") < F.col("reachedAt"))
+        improved = written_once(known.where(earlier).select("host", F.col("arrival").alias("reachedAt")))
+        if improved.isEmpty():
+            return reached
+        reached = reached.unionByName(improved).groupBy("host").agg(F.min("reachedAt").alias("reachedAt"))
+        reached = written_once(reached)
+
+
+def host_importance(connections: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+    """Hosts scored by how many hosts connect to them and how important those are:
+    ``host, importance``.
+
+    ``damping`` of a host's score is shared evenly among the hosts that it connects to, or
+    among all hosts if there are none; the rest is the same for every host.  Scores add up
+    to 1.  Repeats and self-connections count for nothing.  Rounds end once no score changes
+    by more than ``tolerance`` of itself.
+    """
+    pairs = written_once(connections.select("source", "dest").distinct())
+    links = pairs.where(F.col("source") != F.col("dest"))
+    hosts = pairs.select(F.explode(F.array("source", "dest")).alias("host")).distinct()
+    out = links.groupBy(F.col("source").alias("host")).agg(F.count("*").alias("links"))
+    scores = written_once(hosts.join(out, "host", "left"))
+    links, n = written_once(links), scores.count()
+    scores = scores.withColumn("score", F.lit(1 / max(n, 1)))
+    while True:
+        # What hosts without links hold is shared among all; this one number is a sum.
+        idle = scores.where("links is null").agg(F.sum("score")).first()[0] or 0.0
+        shares = scores.where("links is not null").select(F.col("host").alias("source"), (F.col("score") / F.col("links")).alias("share"))
+        received = links.join(shares, "source").groupBy(F.col("dest").alias("host")).agg(F.sum("share").alias("received"))
+        score = F.lit((1 - damping + damping * idle) / max(n, 1)) + damping * F.coalesce("received", F.lit(0.0))
+        scores = written_once(
+            scores.join(received, "host", "left").select("host", "links", score.alias("score"), F.col("score").alias("before"))
+        )
+        change = scores.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))).first()[0]
+        if change is None or change <= tolerance:
+            return scores.select("host", F.col("score").alias("importance"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as edges ``a, b`` of
     any one comparable type: ``node, component``, the component being named by

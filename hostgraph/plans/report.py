@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hostgraph.functions.hours import as_instants, epoch_millis
 from hostgraph.operators.connections import with_hour
-from hostgraph.operators.watch import build_report, names_in_hours, watch_keys, watched_hours
+from hostgraph.operators.watch import build_report, names_in_hours, report_from_edges, watch_keys, watched_hours
+from hostgraph.session import written_once
 from hostgraph.sources.messages import read_log_messages
 from hostgraph.sources.sinks import hourly_report_messages
 from hostgraph.sources.spool import log_records, watch_request_records
@@ -55,3 +57,28 @@ def hourly_report_from_files(classified: DataFrame) -> DataFrame:
 def publish_hourly_reports(connections: DataFrame, watch_requests: DataFrame) -> DataFrame:
     """The hourly report shaped as report-topic messages."""
     return hourly_report_messages(hourly_report(connections, watch_requests))
+
+
+def corrected_reports(valid_messages: DataFrame, late_messages: DataFrame, watch_requests: DataFrame) -> DataFrame:
+    """Reports that late messages change, as they should have been.
+
+    ``late_messages`` (``partition, offset, windowStart``) missed the reports sent after
+    their hour had closed.  Only hours with such messages are looked at: both reports are
+    built from the same counts, with and without the late ones, and those that differ are
+    returned with the values of the full one.
+    """
+    hours = late_messages.select("windowStart").distinct()
+    keys = watch_keys(watch_requests).join(hours, "windowStart", "left_semi")
+    late = late_messages.select("partition", "offset", F.lit(1).alias("late"))
+    messages = with_hour(valid_messages).join(hours, "windowStart", "left_semi")
+    edges = written_once(
+        messages.join(late, ["partition", "offset"], "left")
+        .groupBy("windowStart", "source", "dest")
+        .agg(F.count("*").alias("connections"), F.count_if(F.col("late").isNull()).alias("sent"))
+    )
+    full = report_from_edges(keys, edges.drop("sent"))
+    sent = report_from_edges(keys, edges.where("sent > 0").select("windowStart", "source", "dest", F.col("sent").alias("connections")))
+    named = ["windowStart", "hostnameRequest"]
+    values = F.struct(*(c for c in full.columns if c not in named))
+    before = sent.select(*named, values.alias("before"))
+    return full.join(before, named).where(values != F.col("before")).drop("before")

@@ -89,3 +89,19 @@ def compact_archive(
     rows = scan_archive(spark, source_path)
     write_archive(rows, target_path, max_records_per_file, mode="errorifexists")
     return scan_archive(spark, target_path)
+
+
+def rebuild_archive(spark: SparkSession, sources: list[DataFrame], target_path: str) -> DataFrame:
+    """A new archive at ``target_path`` that stores every connection of ``sources`` once.
+
+    Two connections are the same when ``time, source, dest`` are equal; names are compared
+    exactly.  The archive in use may be among the sources and is only read: as with
+    :func:`compact_archive`, readers switch over once this returns.  Rebuilding the new
+    archive from the same sources changes nothing.
+    """
+    columns = ["time", "source", "dest"]
+    connections = sources[0].select(*columns)
+    for source in sources[1:]:
+        connections = connections.unionByName(source.select(*columns))
+    write_archive(connections.distinct(), target_path, mode="errorifexists")
+    return scan_archive(spark, target_path)

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostgraph.functions.hours import as_instants, epoch_millis
-from hostgraph.functions.payloads import with_connection_payload
-from hostgraph.schemas import MESSAGE_FILE
+from hostgraph.functions.payloads import with_connection_payload, with_request_payload
+from hostgraph.schemas import MESSAGE_FILE, RANGE_REQUEST_TOPIC
 
 
 def read_topic(
@@ -125,17 +125,19 @@ def read_watch_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def parse_request_messages(messages: DataFrame) -> DataFrame:
+    """Messages of the two request topics with their payload checked: adds ``valid, reason,
+    initDatetime, endDatetime, hostname``.
+
+    Valid ones are typed requests; the others can be set aside with a reason, so that none
+    stops a service or vanishes."""
+    ranged = F.col("topic") == RANGE_REQUEST_TOPIC
+    return with_request_payload(as_instants(messages), ranged).select(*messages.columns, "p.*")
+
+
 def read_range_request_messages(messages: DataFrame) -> DataFrame:
     """Typed range requests from their topic: ``offset, timestamp,
-    initDatetime, endDatetime, hostname``; incomplete payloads are left out."""
-    p = F.from_json(F.col("value"), "initDatetime BIGINT, endDatetime BIGINT, hostname STRING")
-    return (
-        as_instants(messages)
-        .select("offset", "timestamp", p.alias("p"))
-        .where(
-            F.col("p.initDatetime").isNotNull()
-            & F.col("p.endDatetime").isNotNull()
-            & F.col("p.hostname").isNotNull()
-        )
-        .select("offset", "timestamp", "p.initDatetime", "p.endDatetime", "p.hostname")
-    )
+    initDatetime, endDatetime, hostname``; invalid payloads are left out, see
+    :func:`parse_request_messages`."""
+    parsed = parse_request_messages(messages.withColumn("topic", F.lit(RANGE_REQUEST_TOPIC)))
+    return parsed.where("valid").select("offset", "timestamp", "initDatetime", "endDatetime", "hostname")

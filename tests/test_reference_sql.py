@@ -16,6 +16,7 @@ JOBS = {
     "filter_destination": lambda s, d: jobs.filter_destination_job(s, d, host="Keledu"),
     "orient_connections": jobs.orient_connections_job,
     "repeated_archive_rows": jobs.repeated_archive_rows,
+    "regular_connections": jobs.regular_connections,
     "distinct_sources": jobs.distinct_sources,
     "hourly_inbound_peers": jobs.hourly_inbound_peers,
     "hourly_outbound_peers": jobs.hourly_outbound_peers,
