@@ -10,13 +10,15 @@ executor never replays the whole loop.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostgraph.operators.filters import filter_time_range
 from hostgraph.session import checkpoint_dir, written_once
 
 CHECKPOINT_EVERY = 4
+#: Rounds of scoring between two writes of the scores.
+ROUNDS_AT_ONCE = 5
 
 
 class _Rounds:
@@ -126,34 +128,41 @@ def spread_from_host(connections: DataFrame, origin: str, start: int, end: int)
         reached = written_once(reached)
 
 
-def host_importance(connections: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
+def host_importance(connections: DataFrame, damping: float = 0.85, tolerance: float = 2e-3) -> DataFrame:
     """Hosts scored by how many hosts connect to them and how important those are:
     ``host, importance``.
 
     ``damping`` of a host's score is shared evenly among the hosts that it connects to, or
     among all hosts if there are none; the rest is the same for every host.  Scores add up
-    to 1.  Repeats and self-connections count for nothing.  Rounds end once no score changes
-    by more than ``tolerance`` of itself.
+    to 1.  Repeats and self-connections count for nothing.
+
+    What all hosts get alike only scales the scores, so every host starts with 1, what it
+    receives is added until all later rounds together would add less than ``tolerance`` of
+    any score, and the scores are scaled to 1 in the end.
     """
     pairs = written_once(connections.select("source", "dest").distinct())
-    links = pairs.where(F.col("source") != F.col("dest"))
-    hosts = pairs.select(F.explode(F.array("source", "dest")).alias("host")).distinct()
-    out = links.groupBy(F.col("source").alias("host")).agg(F.count("*").alias("links"))
-    scores = written_once(hosts.join(out, "host", "left"))
-    links, n = written_once(links), scores.count()
-    scores = scores.withColumn("score", F.lit(1 / max(n, 1)))
+    names = pairs.select(F.explode(F.array("source", "dest")).alias("host")).distinct()
+    # Rounds exchange short numbers, not names.
+    names = written_once(names.withColumn("id", F.monotonically_increasing_id()))
+    number = lambda end: names.select(F.col("host").alias(end), F.col("id").alias(f"{end}_id"))
+    links = pairs.where(F.col("source") != F.col("dest")).join(number("source"), "source").join(number("dest"), "dest")
+    share = damping / F.count("*").over(Window.partitionBy("source_id"))
+    links = written_once(links.select("source_id", "dest_id", share.alias("share")))
+    everyone = names.select("id", F.lit(1.0).alias("score"))
+    scores = everyone
     while True:
-        # What hosts without links hold is shared among all; this one number is a sum.
-        idle = scores.where("links is null").agg(F.sum("score")).first()[0] or 0.0
-        shares = scores.where("links is not null").select(F.col("host").alias("source"), (F.col("score") / F.col("links")).alias("share"))
-        received = links.join(shares, "source").groupBy(F.col("dest").alias("host")).agg(F.sum("share").alias("received"))
-        score = F.lit((1 - damping + damping * idle) / max(n, 1)) + damping * F.coalesce("received", F.lit(0.0))
-        scores = written_once(
-            scores.join(received, "host", "left").select("host", "links", score.alias("score"), F.col("score").alias("before"))
-        )
-        change = scores.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score"))).first()[0]
-        if change is None or change <= tolerance:
-            return scores.select("host", F.col("score").alias("importance"))
+        known = scores
+        for _ in range(ROUNDS_AT_ONCE):
+            given = links.join(known.select(F.col("id").alias("source_id"), "score"), "source_id").select(
+                F.col("dest_id").alias("id"), (F.col("score") * F.col("share")).alias("score")
+            )
+            known = given.unionByName(everyone).groupBy("id").agg(F.sum("score").alias("score"))
+        scores = written_once(known.join(scores.select("id", F.col("score").alias("before")), "id"))
+        total, change = scores.agg(F.sum("score"), F.max(1 - F.col("before") / F.col("score"))).first()
+        # Each round adds at most ``damping`` times what the one before added.
+        later = damping**ROUNDS_AT_ONCE
+        if change is None or change * later / (1 - later) <= tolerance:
+            return scores.join(names, "id").select("host", (F.col("score") / F.lit(total)).alias("importance"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
