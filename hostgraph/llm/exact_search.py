@@ -20,6 +20,8 @@ from hostgraph.llm.vectors import best, search_all, usable_vectors
 BLOCK = 16
 #: Vectors compared together; their sums then fit into a CPU's cache.
 CHUNK = 4096
+#: Share of pairs still able to match from which on queries are compared one by one.
+FEW = 0.1
 #: Rows of a group, at most.
 GROUP = 500_000
 
@@ -55,17 +57,31 @@ class VerticalVectors:
         found = (np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))
         for start in range(0, self.columns.shape[1], CHUNK):
             left = np.arange(start, min(start + CHUNK, self.columns.shape[1]))
-            sums = np.zeros((len(queries), len(left)))
+            sums, query = np.zeros((len(queries), len(left))), None
             for block, (rest, own_rest) in enumerate(zip(self.rest, wanted_rest)):
                 dims = slice(block * BLOCK, (block + 1) * BLOCK)
-                sums += wanted[dims].T @ self.columns[dims, left]
                 # Scores are whole numbers, so adding 1/2 makes up for rounded lengths.
-                reach = sums + own_rest[:, None] * rest[left] + 0.5
-                able = (reach > least[:, None]).any(axis=0)
-                left, sums = left[able], sums[:, able]
+                if query is None:
+                    sums += wanted[dims].T @ self.columns[dims, left]
+                    able = sums + own_rest[:, None] * rest[left] + 0.5 > least[:, None]
+                    if able.mean() > FEW:
+                        able = able.any(axis=0)
+                        left, sums = left[able], sums[:, able]
+                        continue
+                    # From here on, each query goes on with its own candidates only.
+                    query, at = np.nonzero(able)
+                    left, sums = left[at], sums[query, at]
+                else:
+                    sums += np.einsum("ij,ij->j", wanted[dims, query], self.columns[dims, left])
+                    able = sums + own_rest[query] * rest[left] + 0.5 > least[query]
+                    query, left, sums = query[able], left[able], sums[able]
             # Later places lose ties, so only higher scores count.
-            query, at = np.nonzero(sums > least[:, None])
-            new = (query, left[at], sums[query, at])
+            if query is None:
+                query, at = np.nonzero(sums > least[:, None])
+                new = (query, left[at], sums[query, at])
+            else:
+                higher = sums > least[query]
+                new = (query[higher], left[higher], sums[higher])
             found = best(*(np.concatenate(pair) for pair in zip(found, new)), k)
             last = np.searchsorted(found[0], np.arange(len(queries)), side="right") - 1
             full = np.bincount(found[0], minlength=len(queries)) == k
@@ -85,7 +101,8 @@ def largest_products(
     ``query_id, rank, vec_id, score``.
 
     Every component ``x`` counts as the whole number ``floor(scale * x)``.  A row is not
-    compared with itself; ties go to the smaller id.  Scores are exact below 2**53.
+    compared with itself; ties go to the smaller id.  Scores are exact below 2**53; those
+    beyond BIGINT become its largest or smallest number.
 
     Rows without an id, and vectors that are null or hold a null or non-finite component,
     take no part.  Shorter vectors are filled up with zeros.  A repeated row is a row of its
@@ -93,4 +110,6 @@ def largest_products(
     """
     vectors = usable_vectors(table, is_query, id_col, vector_col)
     found = search_all(vectors, k, groups_for, lambda rows: VerticalVectors(rows, scale))
-    return found.withColumn("score", F.col("score").cast("long"))
+    score = F.col("score")
+    largest = F.when(score >= 2.0**63, 2**63 - 1).when(score < -(2.0**63), -(2**63))
+    return found.withColumn("score", F.coalesce(largest, score.try_cast("long")))

@@ -1,9 +1,10 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Each source has a target in words.  What exceeds whole copies of it is drawn: every
-document gets a uniform random number, and documents are ranked by its odds divided by
-the odds of their inclusion probability.  The first ones in that order, up to the
-number of words wanted, are taken once more.
+Each source has a target in words.  Whole copies of it are certain; for the rest, documents
+are drawn with chances in proportion to their length, so that few of them meet the target.
+Every document gets a uniform random number and is ranked by its odds divided by the odds of
+the document's chance.  The first ones in that order, up to the number of words wanted, are
+taken once more.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 
 from hostgraph.session import written_once
 
-#: Ranges of random numbers whose words are summed before documents are ranked inside
-#: them, so that no task ranks a whole source.
-RANGES = 4096
+#: Documents are ranked within ranges of the logarithm of their rank, so many for each unit,
+#: after the words of whole ranges are summed; so no task ranks a whole source.
+RANGES = 256
 SOURCE = ["source", "no_source"]
 
 
@@ -69,7 +70,7 @@ def mix_sources(
     own, other columns are ignored, and an empty table gives no rows.
     """
     source = F.col(source_col).cast("string")
-    draw = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
+    draw = (F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     sized = written_once(
         docs.select(
             F.col(id_col).alias("doc_id"),
@@ -77,34 +78,53 @@ def mix_sources(
             source.isNull().alias("no_source"),
             word_count(F.col(text_col)).alias("size"),
             draw.alias("draw"),
-        ).withColumn("range", F.floor(F.col("draw") * RANGES))
-    )
-    ranges = sized.groupBy(*SOURCE, "range").agg(F.sum("size").alias("words"))
-    targets = source_targets(
-        ranges.groupBy(*SOURCE).agg(F.sum("words").alias("source_size")), weights, most
+        )
     )
-    ratio = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    log_odds = lambda p: F.log(F.col(p) / (1 - F.col(p)))
+    drawn = F.when((F.col("chance") > 0) & (F.col("chance") < 1), log_odds("draw") - log_odds("chance"))
+    ranked = sized.join(_chances(sized, weights, most), [*SOURCE, "size"]).withColumn("rank", drawn)
+    ranked = written_once(ranked.withColumn("range", F.floor(F.col("rank") * RANGES)))
+    ranges = ranked.where("range is not null").groupBy(*SOURCE, "range").agg(F.sum("size").alias("words"))
     earlier = F.sum("words").over(Window.partitionBy(*SOURCE).orderBy("range")) - F.col("words")
-    ranges = (
-        ranges.withColumn("earlier", earlier)
-        .join(targets, SOURCE)
-        .withColumn("whole", F.floor(ratio))
-        .withColumn("chance", ratio - F.col("whole"))
+    within = Window.partitionBy(*SOURCE, "range").orderBy("rank", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    reached = F.col("earlier") + F.sum("size").over(within)
+    columns = ["doc_id", "size", "source_size", "target"]
+    chosen = (
+        ranked.join(ranges.select(*SOURCE, "range", earlier.alias("earlier")), [*SOURCE, "range"])
+        .withColumn("more", (reached - F.col("size") / 2 < F.col("wanted")).cast("long"))
+        .select(*columns, (F.col("whole") + F.col("more")).alias("copies"))
     )
-    odds = lambda p: F.col(p) / (1 - F.col(p))
-    ranked = Window.partitionBy(*SOURCE, "range").orderBy("rank", "doc_id", "size")
-    reached = F.col("earlier") + F.sum("size").over(ranked.rowsBetween(Window.unboundedPreceding, 0))
-    drawn = reached - F.col("size") / 2 < F.col("chance") * F.col("source_size")
+    certain = F.col("whole") + (F.col("chance") >= 1).cast("long")
+    return chosen.unionByName(ranked.where("range is null").select(*columns, certain.alias("copies")))
+
+
+def _chances(sized: DataFrame, weights: tuple[int, ...], most: int) -> DataFrame:
+    """Per source and size of document: ``source_size, target``; ``whole`` copies that are
+    certain; the ``chance`` of one more; and ``wanted``, the words still to be drawn.
+
+    Chances are proportional to sizes.  Documents for which that would exceed 1 are certain,
+    and the others share what these leave.
+    """
+    sizes = sized.groupBy(*SOURCE, "size").agg(F.count("*").alias("n"))
+    sizes = sizes.withColumn("words", F.col("n") * F.col("size"))
+    targets = source_targets(sizes.groupBy(*SOURCE).agg(F.sum("words").alias("source_size")), weights, most)
+    whole = F.floor(F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)))
+    targets = targets.withColumn("whole", whole).withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
+    longest = Window.partitionBy(*SOURCE).orderBy(F.desc("size"))
+    smallest = Window.partitionBy(*SOURCE).orderBy("size")
+    # The rate, should all longer documents be certain and none of these.
+    longer = F.sum("words").over(longest) - F.col("words")
+    rate = F.coalesce(F.try_divide(F.col("rest") - longer, F.sum(F.col("words") * F.col("size")).over(smallest)), F.lit(0.0))
+    every = Window.partitionBy(*SOURCE)
+    fits = F.col("rate") * F.col("size") < 1
     return (
-        sized.join(ranges, [*SOURCE, "range"])
-        .withColumn("rank", F.try_divide(odds("draw"), odds("chance")))
-        .select(
-            "doc_id",
-            "size",
-            "source_size",
-            "target",
-            (F.col("whole") + drawn.cast("long")).alias("copies"),
-        )
+        sizes.join(targets, SOURCE)
+        .withColumn("rate", rate)
+        .withColumn("limit", F.max(F.when(fits, F.col("size"))).over(every))
+        .withColumn("rate", F.max(F.when(F.col("size") == F.col("limit"), F.col("rate"))).over(every))
+        .withColumn("chance", F.when(F.col("size") <= F.col("limit"), F.col("rate") * F.col("size")).otherwise(1.0))
+        .withColumn("wanted", F.col("rest") - F.sum(F.when(F.col("chance") >= 1, F.col("words")).otherwise(0)).over(every))
+        .select(*SOURCE, "size", "source_size", "target", "whole", "chance", "wanted")
     )
 
 

@@ -75,6 +75,7 @@ def pack_documents(
     end_id: int = 1,
     id_col: str = "doc_id",
     text_col: str = "text",
+    special_as_text: bool = False,
 ) -> DataFrame:
     """Pack the tokens of every text, each followed by ``end_id``, into sequences.
 
@@ -83,6 +84,7 @@ def pack_documents(
     ``doc_tokens`` (with the end id), ``sequence_id`` and ``offset`` (the piece's
     place there, without gaps).  Each token of each row lies in one piece.
 
+    Names of special tokens in texts become these tokens, unless ``special_as_text``.
     Null and empty texts hold the end id alone.  Repeated rows are packed each time,
     null ids stay null, other columns are ignored, and an empty table gives no rows.
     """
@@ -97,7 +99,7 @@ def pack_documents(
     end = end_id.to_bytes(4, "little")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        encoder = TextEncoder.shared(vocabulary)
+        encoder = TextEncoder.shared(vocabulary, special_as_text)
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 ids = encoder.encode(text.as_py()) + end

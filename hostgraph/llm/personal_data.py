@@ -4,8 +4,9 @@ Email addresses, IP addresses, card and phone numbers are found by their form.
 stands beside one of them, such as its owner's name, may reveal it even after it is gone.
 How much it reveals is estimated from the whole corpus: the pointwise mutual information
 of word and value, as a share of the value's own information.  It is 1 for a word that never
-occurs without the value.  Words above a threshold are generalised or removed too, wherever
-they stand in the corpus, as they reveal the value without standing beside it.
+occurs without the value.  Words above a threshold that occur mostly beside the value are
+generalised or removed too, wherever they stand in the corpus, as they reveal the value
+without standing beside it.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ TERM = "term"
 NEAR, REACH = 4, 100
 #: Share of a value's information from which on a word reveals it.
 DISCLOSURE = 0.9
+#: Share of a word's occurrences that must be beside the value.  It does not depend on the
+#: size of the corpus, so ordinary words are kept however rare the value is.
+CERTAINTY = 0.5
 #: Different texts in which word and value must occur together.
 SUPPORT = 3
 #: Words are counted if their hash is that of some word in question: at most so many numbers.
@@ -127,7 +131,9 @@ def _word_counts(text: DataFrame, hashes: set[int]) -> DataFrame:
     return text.mapInArrow(count, schema).groupBy("term").agg(F.sum("n").alias("n"))
 
 
-def revealing_terms(mentions: DataFrame, text: DataFrame, disclosure: float, support: int) -> DataFrame:
+def revealing_terms(
+    mentions: DataFrame, text: DataFrame, disclosure: float, support: int, certainty: float
+) -> DataFrame:
     """``term``: all words that reveal a value they stand beside somewhere."""
     values = mentions.groupBy("value").agg(F.count("*").alias("n_value"))
     together = (
@@ -148,7 +154,7 @@ def revealing_terms(mentions: DataFrame, text: DataFrame, disclosure: float, sup
     return (
         together.join(values, "value")
         .join(counts, "term")
-        .where(mutual >= disclosure * information)
+        .where((mutual >= disclosure * information) & (F.col("n_both") >= certainty * F.col("n")))
         .select("term")
         .distinct()
     )
@@ -207,6 +213,7 @@ def find_personal_data(
     docs: DataFrame,
     disclosure: float = DISCLOSURE,
     support: int = SUPPORT,
+    certainty: float = CERTAINTY,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -240,7 +247,7 @@ def find_personal_data(
     text = F.col(text_col)
     found = written_once(docs.select(F.col(id_col), text_key(text), text).mapInArrow(find, schema))
     mentions = found.select("key", F.inline("mentions"))
-    revealing = written_once(revealing_terms(mentions, docs.select(text), disclosure, support))
+    revealing = written_once(revealing_terms(mentions, docs.select(text), disclosure, support, certainty))
     term = F.struct(F.lit(TERM).alias("kind"), "start", "end")
     terms = (
         _occurrences(docs.select(text_key(text), text), revealing)

@@ -60,9 +60,11 @@ def write_token_files(
     end_id: int = 2,
     id_col: str = "doc_id",
     text_col: str = "text",
+    special_as_text: bool = False,
 ) -> None:
     """Encode every text, followed by ``end_id``, and write the files to the new folder ``path``.
 
+    Names of special tokens in texts become these tokens, unless ``special_as_text``.
     Null and empty texts hold the end id alone.  Repeated rows are written each
     time, null ids come first, other columns are ignored, and an empty table
     gives files without documents.
@@ -80,7 +82,7 @@ def write_token_files(
     end = end_id.to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = TextEncoder.shared(vocabulary), TaskContext.get().partitionId()
+        encoder, part = TextEncoder.shared(vocabulary, special_as_text), TaskContext.get().partitionId()
         start, size, held, names = 0, 0, [], []
 
         def block() -> pa.RecordBatch:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+import re
 import sys
 from array import array
 from types import ModuleType
@@ -12,6 +14,10 @@ REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 48
 #: From here on, Unicode versions may differ on what is a letter.
 FIRST_UNSURE = "\u0250"
+#: Pre-tokenizers that start a new word at every single space: a byte-level one with its own
+#: pattern, and one that keeps what this pattern matches, which holds no space.
+BYTE_LEVEL = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+WORDS_ONLY = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 class _Words(dict):
@@ -36,34 +42,49 @@ class _Words(dict):
         return ids
 
 
+def _separates_words(pre_tokenizer: dict) -> bool:
+    """Whether a pre-tokenizer is known to start a new word at every single space."""
+    first = (pre_tokenizer.get("pretokenizers") or [pre_tokenizer])[0]
+    if first.get("type") == "Split":
+        return first["pattern"] == {"Regex": WORDS_ONLY} and first["behavior"] == "Removed" and first["invert"]
+    return BYTE_LEVEL.items() <= first.items()
+
+
 class TextEncoder:
     """Encodes texts as ``Tokenizer.encode(text, add_special_tokens=False)`` does.
 
     Texts repeat their words, so each word is encoded once and remembered.  A
     cut before a single space between two other characters changes no token:
     the pre-tokenizers of the byte-level vocabularies always start a new word
-    there.  A text with any other run of white space is encoded as a whole.
-    Strings that name special tokens are ordinary text.
+    there.  A text with any other run of white space, or with the name of a special token,
+    is encoded as a whole, and so is every text if the pre-tokenizer is another one.
+
+    Names of special tokens in texts become these tokens, unless ``special_as_text``.
     """
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, special_as_text: bool = False):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        names = [re.escape(t.content) for t in added if not (special_as_text and t.special)]
+        self.named = re.compile("|".join(names)) if names else None
+        self.by_word = _separates_words(json.loads(self.tokenizer.to_str())["pre_tokenizer"] or {})
         self.first, self.later = _Words(self._whole, ""), _Words(self._whole, " ")
 
     @classmethod
-    def shared(cls, vocabulary: str) -> TextEncoder:
-        """One encoder per worker process and vocabulary.
+    def shared(cls, vocabulary: str, special_as_text: bool = False) -> TextEncoder:
+        """One encoder per worker process, vocabulary and treatment of special tokens.
 
         It hangs on a module of its own because the globals of functions sent
         by value last for one task only.
         """
         store = sys.modules.setdefault("_text_encoders", ModuleType("_text_encoders")).__dict__
-        if vocabulary not in store:
-            store[vocabulary] = cls(vocabulary)
-        return store[vocabulary]
+        key = vocabulary, special_as_text
+        if key not in store:
+            store[key] = cls(*key)
+        return store[key]
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -72,6 +93,8 @@ class TextEncoder:
         """Token ids of ``text`` as little-endian unsigned 32-bit numbers; none for null."""
         if not text:
             return b""
+        if not self.by_word or (self.named and self.named.search(text)):
+            return self._whole(text)
         if len(self.later) > REMEMBERED_WORDS:
             self.later.clear()
             self.first.clear()

@@ -2,8 +2,10 @@
 
 URLs that a listed rule fits are labelled examples.  FP-growth finds the combinations of
 host and path words that go with one verdict, and rules with enough support and
-confidence judge the URLs that no listed rule fits.  Each mined rule is filed under its
-rarest word, so a URL is compared only with rules that share it.
+confidence judge the URLs that no listed rule fits.  Words that only occur together, such
+as those of a path that many URLs share, count as one word; otherwise every subset of them
+would be a combination of its own.  Each mined rule is filed under its rarest word, so a URL
+is compared only with rules that share it.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostgraph.session import written_once
@@ -62,6 +64,26 @@ def words_of(host: Column, path: Column) -> Column:
     return F.array_distinct(F.concat(part(host, "host:"), part(path, "path:")))
 
 
+def merged_words(labelled: DataFrame, min_support: float) -> dict[str, str]:
+    """Frequent words of the labelled URLs; each stands for the first one of all those that
+    occur in exactly the same URLs.
+
+    Frequent words are few for any number of URLs, see :data:`MIN_SUPPORT`.
+    """
+    rows = labelled.withColumn("row", F.monotonically_increasing_id()).select("row", F.explode("words").alias("word"))
+    where = [F.count("*").alias("n"), F.bit_xor(F.xxhash64("row")).alias("p"), F.bit_xor(F.xxhash64("row", "n")).alias("q")]
+    words = rows.withColumn("n", F.lit(1)).groupBy("word").agg(*where)
+    words = words.where(F.col("n") >= min_support * labelled.count())
+    first = F.min("word").over(Window.partitionBy("n", "p", "q"))
+    return {r.word: r.first for r in words.select("word", first.alias("first")).collect()}
+
+
+def _merged(words: Column, merged: dict[str, str]) -> Column:
+    """The words that ``words`` stand for, in order; infrequent ones are left out."""
+    known = F.create_map(*(F.lit(x) for pair in merged.items() for x in pair))
+    return F.array_sort(F.array_distinct(F.filter(F.transform(words, lambda w: known[w]), lambda w: w.isNotNull())))
+
+
 def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """Association rules from ``words`` to ``verdict``: ``word`` (the rarest of the rule),
     ``words, verdict, confidence, support``."""
@@ -111,11 +133,11 @@ def judge_urls(
         )
     )
     labelled = urls.where("listed is not null").select("words", "listed.verdict")
+    merged = merged_words(labelled, min_support)
+    if merged:
+        urls = urls.withColumn("words", _merged(F.col("words"), merged))
+        labelled = urls.where("listed is not null").select("words", "listed.verdict")
     mined = written_once(mine_rules(labelled, min_support, min_confidence))
-    # Frequent words are few for any number of URLs, see MIN_SUPPORT.
-    known = [r.word for r in mined.select(F.explode("words").alias("word")).distinct().orderBy("word").collect()]
-    known = F.array(*map(F.lit, known)).cast("array<string>")
-    urls = urls.withColumn("words", F.array_sort(F.array_intersect("words", known)))
     better = F.struct("confidence", "support", "verdict")
     verdicts = (
         urls.where("listed is null")

@@ -64,6 +64,28 @@ def test_mix_meets_targets(spark):
     assert got == {i: c for i, c in copies.items() if c}
 
 
+def test_longer_documents_are_likelier(spark):
+    rows = [(i, "w " * (10 if i % 2 else 40), source, None, None) for source in "ab" for i in range(4000)]
+    rows = [(n, *r[1:]) for n, r in enumerate(rows)]
+    mix = mix_sources(spark.createDataFrame(rows, SCHEMA), weights=(1, 3)).collect()
+    taken = defaultdict(list)
+    for r in mix:
+        taken[r.doc_id < 4000, r.size].append(r.copies)
+    share = {k: sum(c) / len(c) for k, c in taken.items()}
+    # Source a wants half of its 25 words a document: chances of 0.0147 a word.
+    assert share[True, 40] == pytest.approx(0.5882, abs=0.04) and share[True, 10] == pytest.approx(0.147, abs=0.04)
+    assert share[False, 40] == pytest.approx(1.5882, abs=0.04) and share[False, 10] == pytest.approx(1.147, abs=0.04)
+
+
+def test_documents_too_long_to_be_drawn_are_certain(spark):
+    rows = [(i, "w " * (10 if i % 1001 else 1000), "a" if i < 1001 else "b", None, None) for i in range(2002)]
+    mix = {r.doc_id: r for r in mix_sources(spark.createDataFrame(rows, SCHEMA), weights=(1, 3)).collect()}
+    assert (mix[0].copies, mix[1001].copies) == (1, 2)
+    for source in (range(1001), range(1001, 2002)):
+        taken = sum(mix[i].copies * mix[i].size for i in source)
+        assert taken == pytest.approx(mix[source[0]].target, abs=10)
+
+
 def plain_capacity(sizes, shards):
     def needed(capacity):
         n, fill = 1, 0

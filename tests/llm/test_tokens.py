@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from hostgraph.llm.packing import cut, pack_documents
 from hostgraph.llm.token_files import compress, expand, read_token_files, write_token_files
@@ -27,13 +28,13 @@ def path(name):
 
 def plain(name, text):
     tokenizer = Tokenizer.from_file(path(name))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("special_as_text", [False, True])
 @pytest.mark.parametrize("name", VOCABULARIES)
-def test_encoder_equals_library(name):
-    encoder = TextEncoder(path(name))
+def test_encoder_equals_library(name, special_as_text):
+    encoder = TextEncoder(path(name), special_as_text)
     rng = random.Random(4)
     mixed = ["".join(rng.choice(" \n\t.,'aÉ́s3$") for _ in range(rng.randrange(30))) for _ in range(2000)]
     tokenizer = encoder.tokenizer
@@ -42,6 +43,16 @@ def test_encoder_equals_library(name):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, repr(text)
 
 
+def test_unknown_pre_tokenizers_encode_whole_texts(tmp_path):
+    tokenizer = Tokenizer.from_file(path(VOCABULARIES[1]))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+    tokenizer.save(str(tmp_path / "other.json"))
+    encoder = TextEncoder(str(tmp_path / "other.json"))
+    assert TextEncoder(path(VOCABULARIES[0])).by_word and not encoder.by_word
+    text = "of the people by the people. for the people"
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_every_token_is_packed_once(spark):
     rows = [(i, t, "own", "own") for i, t in enumerate(TEXTS)]
     pieces = pack_documents(spark.createDataFrame(rows, SCHEMA), path(VOCABULARIES[0]), capacity=64).collect()

@@ -1,6 +1,9 @@
 """URL rules against a plain version and hand-worked URLs."""
 
-from hostgraph.llm.url_rules import Rule, judge_urls
+import random
+from itertools import combinations
+
+from hostgraph.llm.url_rules import Rule, judge_urls, mine_rules
 
 RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block", "shop.com", "/de/")]
 SCHEMA = "page_id long, url string, host string, verdict string, words string"
@@ -42,5 +45,32 @@ def test_mined_rules_judge_the_rest(spark):
         assert (found[i].rule, found[i].verdict) == (None, verdict), url
 
 
+def test_words_of_one_long_path_are_one_item(spark):
+    path = "/".join(f"part{i}" for i in range(40))
+    listed = [f"http://site{i}.net/{path}/{i}" for i in range(20)] + [f"http://s{i % 9}.example.net/en/{i}" for i in range(1980)]
+    urls = [*listed, f"http://a.org/{path}/x", "http://a.org/part7", "http://a.org/y"]
+    rows = [(i, u, None, None, None) for i, u in enumerate(urls)]
+    found = {r.page_id: r.verdict for r in judge_urls(spark.createDataFrame(rows, SCHEMA), RULES).collect()}
+    assert [found[i] for i in range(len(listed), len(urls))] == ["block", "block", "allow"]
+
+
+def test_mined_rules_equal_brute_force(spark):
+    rng = random.Random(3)
+    rows = [(sorted(rng.sample("abcdef", rng.randrange(1, 5))), rng.choice(["allow", "allow", "block"])) for _ in range(200)]
+    found = {
+        (frozenset(r["words"]), r.verdict): (round(r.confidence, 9), round(r.support, 9))
+        for r in mine_rules(spark.createDataFrame(rows, "words array<string>, verdict string"), 0.03, 0.7).collect()
+    }
+    expected = {}
+    for size in range(1, 5):
+        for words in map(frozenset, combinations("abcdef", size)):
+            fitting = [v for w, v in rows if words <= set(w)]
+            for verdict in ("allow", "block"):
+                n = fitting.count(verdict)
+                if n >= 0.03 * len(rows) and n / len(fitting) >= 0.7:
+                    expected[words, verdict] = (round(n / len(fitting), 9), round(n / len(rows), 9))
+    assert found == expected and expected
+
+
 def test_empty_table(spark):
     assert judge_urls(spark.createDataFrame([], SCHEMA), RULES).collect() == []

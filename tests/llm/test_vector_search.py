@@ -46,6 +46,23 @@ def test_largest_products_equal_brute_force(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_candidates_of_single_queries(spark, monkeypatch):
+    """Clustered vectors, most of whose mass lies in the first dimensions."""
+    monkeypatch.setattr(exact_search, "CHUNK", 100)
+    rng = np.random.default_rng(8)
+    centres = rng.normal(0, 2, (12, 64)) / np.arange(1, 65)
+    rows = [(i, (centres[i % 12] + rng.normal(0, 0.01, 64)).tolist(), 0, "own") for i in range(1200)]
+    found = largest_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>, row long, query string"), F.col("vec_id") % 50 == 0)
+    expected = brute_force(rows, lambda v, w: int(np.floor(256 * v) @ np.floor(256 * w)), 5)
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_scores_beyond_long_numbers(spark):
+    rows = [(0, [1e12, 0.0], 0, ""), (1, [1e12, 0.0], 0, ""), (2, [-1e12, 0.0], 0, ""), (3, [0.0, 0.0], 0, "")]
+    found = largest_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>, row long, query string"), F.col("vec_id") == 0)
+    assert [(r.vec_id, r.score) for r in found.orderBy("rank").collect()] == [(1, 2**63 - 1), (3, 0), (2, -(2**63))]
+
+
 def test_nearest_neighbours_recall(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD", 600)
     vectors, rows = table(spark)
