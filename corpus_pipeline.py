@@ -1,6 +1,8 @@
 """Prepares the table of documents as training sequences, stage by stage.
 
-Every stage takes what its predecessor kept; all but the last return documents.
+Every stage takes what its predecessor kept; all but the last return documents, with all of
+their columns.  In every stage a null text counts as an empty one, repeated rows are documents
+of their own, and a table without rows gives none.
 """
 
 from __future__ import annotations
@@ -20,9 +22,10 @@ from hostgraph.session import scratch_folder, written_once
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without a language and labels the others with the one found.
+    """Drops documents without a language, and labels those that have no label with the one found.
 
-    The labels that documents bring along teach the languages; without any, all stay.
+    The labels that documents bring along teach the languages and are kept; without any
+    label, all documents stay.  Null and empty texts have no language.
     """
     network = train_languages(docs.select("lang", "text"))
     if not network.languages:
@@ -30,12 +33,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     found = identify_languages(docs.select(F.struct("*").alias("doc"), "text"), network, id_col="doc")
     known = found.where(F.col("lang_pred") != UNKNOWN)
     return known.select(
-        *(F.col("lang_pred").alias(c) if c == "lang" else F.col("doc_id")[c].alias(c) for c in docs.columns)
+        *(
+            F.coalesce(F.col("doc_id")[c], F.col("lang_pred")).alias(c) if c == "lang" else F.col("doc_id")[c].alias(c)
+            for c in docs.columns
+        )
     )
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-duplicates."""
+    """Keeps one document of each group of near-duplicates; texts without words form one group."""
     rows = written_once(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")))
     groups = near_duplicates(rows.select("row", "doc.text"), width=3, most=2, id_col="row")
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row"))
@@ -43,12 +49,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Takes personal data, and words that reveal it, out of the texts."""
+    """Takes personal data, and words that reveal it, out of the texts; null ones stay null."""
     return remove_personal_data(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeats and leaves out documents so that sources have words in proportion 1, 2, 3."""
+    """Repeats and leaves out documents so that sources have words in proportion 1, 2, 3;
+    a null source is one of its own."""
     return take_copies(docs, mix_sources(docs, weights=(1, 2, 3), most=3))
 
 
