@@ -17,6 +17,7 @@ from hostgraph.functions.hours import hour_start
 from hostgraph.operators.busiest import busiest_of, host_counts
 from hostgraph.operators.connections import orient_connections, with_hour
 from hostgraph.operators.filters import HOUR_TEXT_MAX_MS, HOUR_TEXT_MIN_MS, beyond_calendar, hour_text_of
+from hostgraph.operators.peers import collect_sorted
 from hostgraph.schemas import NO_COUNT_HOSTNAME
 
 
@@ -128,18 +129,13 @@ def attach_peers(keys: DataFrame, connections: DataFrame, direction: str) -> Dat
     Returns ``windowStart, hostnameRequest`` and ``hostConnected`` (inbound) or
     ``hostReceived`` (outbound); ``[]`` where the host had no such traffic.
     """
-    column = {"in": ("inbound", "hostConnected"), "out": ("outbound", "hostReceived")}
-    source, alias = column[direction]
-    sets = watched_peer_sets(connections, keys)
-    return (
-        keys.join(
-            sets.withColumnRenamed("host", "hostname"), ["windowStart", "hostname"], "left"
-        )
-        .select(
-            "windowStart",
-            F.col("hostname").alias("hostnameRequest"),
-            F.coalesce(F.col(source), empty_names()).alias(alias),
-        )
+    host, peer, alias = {"in": ("dest", "source", "hostConnected"), "out": ("source", "dest", "hostReceived")}[direction]
+    key = ["windowStart", "hostname"]
+    rows = with_hour(restrict_to_hours(connections, watched_hours(keys)))
+    rows = rows.select("windowStart", F.col(host).alias("hostname"), F.col(peer).alias("peer"))
+    sets = collect_sorted(rows.join(keys, key, "left_semi"), key, "peer", alias)
+    return keys.join(sets, key, "left").select(
+        "windowStart", F.col("hostname").alias("hostnameRequest"), F.coalesce(alias, empty_names()).alias(alias)
     )
 
 
