@@ -113,34 +113,40 @@ def subtree_totals(nodes: DataFrame, values: list[str]) -> DataFrame:
     """
     added = [f"{v}_between" for v in values]  # of nodes taken out between a node and its parent
     taken = ["out_conv", "out_depth", *(f"{v}_out" for v in values)]
+    # What is left of the depths after one bit for each round: all rounds run the same code.
+    levels = ["level", "up_level"]
     zero = F.lit(0).cast("long")
-    names = [*NAME, *UP, "n_children", *values, *added]
-    live = nodes.select(*NAME, *UP, "n_children", *values, *(zero.alias(a) for a in added))
+    whole = [F.col(d).alias(level) for d, level in zip(("depth", "up_depth"), levels)]
+    live = nodes.select(*NAME, *UP, *whole, "n_children", *values, *(zero.alias(a) for a in added))
     rounds = [written_once(live)]
     while True:
         live = rounds[-1]
-        left, deepest = live.agg(F.count("*"), F.max("depth")).first()
+        left, highest = live.agg(F.count("*"), F.max("level")).first()
         if left <= 1:
             break
+        if not highest:
+            live = live.drop(*levels).select("*", *whole)
         leaf = (F.col("n_children") == 0) & (F.col("depth") > 0)
         gains = live.where(leaf).groupBy(*(F.col(u).alias(n) for u, n in zip(UP, NAME))).agg(
             F.count("*").alias("raked"), *(F.sum(F.col(v) + F.col(a)).alias(f"{v}_gain") for v, a in zip(values, added))
         )
         raked = live.where(~leaf).join(gains, NAME, "left").select(
-            *NAME, *UP, (F.col("n_children") - F.coalesce("raked", zero)).alias("n_children"),
+            *NAME, *UP, *levels, (F.col("n_children") - F.coalesce("raked", zero)).alias("n_children"),
             *((F.col(v) + F.coalesce(f"{v}_gain", zero)).alias(v) for v in values), *added,
         )
-        bit = 1 << (len(rounds) - 1) % int(deepest).bit_length()
-        has = lambda c: F.col(c).bitwiseAND(F.lit(bit)) != 0
+        odd = lambda c: F.col(c).bitwiseAND(F.lit(1)) != 0
         # Of two neighbours in a chain, only the lower one can be chosen.
-        chosen = (F.col("n_children") == 1) & (F.col("depth") > 0) & has("depth") & ~has("up_depth")
+        chosen = (F.col("n_children") == 1) & (F.col("depth") > 0) & odd("level") & ~odd("up_level")
         out = raked.where(chosen).select(
-            *(F.col(n).alias(u) for n, u in zip(NAME, UP)), *(F.col(u).alias(f"new_{u}") for u in UP),
+            *(F.col(n).alias(u) for n, u in zip(NAME, UP)), *(F.col(u).alias(f"new_{u}") for u in (*UP, "up_level")),
             *((F.col(v)).alias(f"{v}_own") for v in values), *(F.col(a).alias(f"{a}_own") for a in added),
         )
         found = F.col("new_up_depth").isNotNull()
         rounds.append(written_once(raked.where(~chosen).join(out, UP, "left").select(
-            *NAME, *(F.when(found, F.col(f"new_{u}")).otherwise(F.col(u)).alias(u) for u in UP), "n_children", *values,
+            *NAME, *(F.when(found, F.col(f"new_{u}")).otherwise(F.col(u)).alias(u) for u in UP),
+            F.shiftright("level", 1).alias("level"),
+            F.shiftright(F.when(found, F.col("new_up_level")).otherwise(F.col("up_level")), 1).alias("up_level"),
+            "n_children", *values,
             *(F.when(found, F.col(a) + F.col(f"{v}_own") + F.col(f"{a}_own")).otherwise(F.col(a)).alias(a)
               for v, a in zip(values, added)),
             *(F.when(found, F.col(u)).alias(t) for u, t in zip(UP, taken)),
