@@ -350,3 +350,19 @@ def test_long_chain_is_one_component(spark):
     )
     found = {r.node: r.component for r in graph.connected_components(edges).collect()}
     assert found == {**dict.fromkeys(names, "h0000"), "p": "p", "q": "p"}
+
+
+def test_each_source_is_found_once_per_request(spark):
+    """A source that connects in many hours of a range is not exchanged for each of them."""
+    from hostgraph.operators.range_join import matching_sources
+
+    rows = [(h * H + m, source, "b") for h in range(60) for m in (0, 5) for source in ("a", "c")]
+    connections = spark.createDataFrame(rows, "time bigint, source string, dest string")
+    requests = spark.createDataFrame(
+        [(1, 50 * H, "b"), (30 * H + 5, 31 * H, "b"), (2 * H + 1, 2 * H + 9, "b"), (3 * H + 6, 3 * H + 9, "b")],
+        "initDatetime bigint, endDatetime bigint, hostname string",
+    )
+    found = {}
+    for row in matching_sources(requests, connections).collect():
+        found.setdefault(row.initDatetime, []).extend(row.sources)
+    assert {k: sorted(v) for k, v in found.items() if v} == {t: ["a", "c"] for t in (1, 30 * H + 5, 2 * H + 1)}
