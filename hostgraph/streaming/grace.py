@@ -5,8 +5,9 @@ before a message is the largest event time among the earlier messages of its
 partition, and a message is late when that reaches its window's end plus the
 grace period.  The only state is that largest event time, one number per
 partition, kept with ``applyInPandasWithState``; each micro-batch's messages
-of a partition are ordered by offset and judged with a running maximum, so
-no row is buffered and the rule is applied exactly, message by message.
+of a partition are judged in the order of their offsets with a running maximum, so
+the rule is applied exactly, message by message.  Only times and offsets are ordered;
+the messages themselves stay in the frames that they came in.
 """
 
 from __future__ import annotations
@@ -76,13 +77,19 @@ def late_data_grace(
         frames = [b for b in batches if len(b)]
         if not frames:
             return
-        rows = pd.concat(frames, ignore_index=True).sort_values("offset", kind="stable")
-        stream_time = int(state.get[0]) if state.exists else None
-        late, newest = late_mask(
-            rows["time"].to_numpy(dtype=np.int64), stream_time, window_ms, grace_ms
+        times, offsets = (
+            np.concatenate([f[c].to_numpy(dtype=np.int64) for f in frames]) for c in ("time", "offset")
         )
+        order = np.argsort(offsets, kind="stable")
+        stream_time = int(state.get[0]) if state.exists else None
+        late, newest = late_mask(times[order], stream_time, window_ms, grace_ms)
         state.update((newest,))
-        yield rows[~late]
+        kept = np.empty(len(times), dtype=bool)
+        kept[order] = ~late
+        start = 0
+        for frame in frames:
+            yield frame[kept[start : start + len(frame)]]
+            start += len(frame)
 
     return valid_messages.groupBy("partition").applyInPandasWithState(
         keep_on_time,
