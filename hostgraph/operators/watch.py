@@ -189,17 +189,25 @@ def build_report(
     )
 
 
+def peer_sets_from_edges(edges: DataFrame, keys: DataFrame | None = None, *more: Column) -> DataFrame:
+    """``windowStart, hostname, inbound, outbound`` from the hour's distinct edges, for all
+    hosts or for ``keys`` (``windowStart, hostname``) only.  ``more`` aggregates, of other
+    columns of the edges too, may follow."""
+    others = [c for c in edges.columns if c not in ("time", "source", "dest", "hostname")]
+    oriented = orient_connections(edges.withColumn("time", F.col("windowStart")), extra=tuple(others))
+    oriented = oriented.withColumnRenamed("host", "hostname")
+    if keys is not None:
+        oriented = oriented.join(keys, ["windowStart", "hostname"], "left_semi")
+    peers = lambda direction: F.sort_array(F.collect_list(F.when(F.col("direction") == direction, F.col("peer"))))
+    return oriented.groupBy("windowStart", "hostname").agg(
+        peers("in").alias("inbound"), peers("out").alias("outbound"), *more
+    )
+
+
 def report_from_edges(keys: DataFrame, edges: DataFrame) -> DataFrame:
     """The hourly report for ``keys`` (``windowStart, hostname``) from the hour's distinct
     edges with their number of connections: ``windowStart, source, dest, connections``."""
-    oriented = orient_connections(edges.withColumn("time", F.col("windowStart")), extra=("windowStart",))
-    watched = keys.select("windowStart", F.col("hostname").alias("host"))
-    peers = lambda direction: F.sort_array(F.collect_list(F.when(F.col("direction") == direction, F.col("peer"))))
-    sets = (
-        oriented.join(watched, ["windowStart", "host"], "left_semi")
-        .groupBy("windowStart", F.col("host").alias("hostname"))
-        .agg(peers("in").alias("inbound"), peers("out").alias("outbound"))
-    )
+    sets = peer_sets_from_edges(edges, keys)
     counts = edges.groupBy("windowStart", F.col("source").alias("hostname")).agg(F.sum("connections").alias("count"))
     busiest = busiest_of(counts).select("windowStart", F.struct("hostname", "count").alias("busiest"))
     report = keys.join(sets, ["windowStart", "hostname"], "left").join(busiest, "windowStart", "left")

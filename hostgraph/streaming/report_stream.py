@@ -1,77 +1,108 @@
 """Hourly peer sets and reports as Structured Streaming queries.
 
-Final reports keep one small entry of state per hour, source and destination: the number
-of connections.  When an hour and the grace period are over, all of its entries leave the
-state in one micro-batch, and the report is built from them with batch operators.  So no
-host's set of peers is ever one value in the state, however large it is.
+Hours stay open as files below the checkpoint: one small row per hour, source and destination
+with the number of connections.  Each micro-batch adds its own rows to those of the hours
+still open and writes them to a folder of its own.  Hours that are then over are reported
+from there with batch operators, and the next batch leaves them out.  So an open hour takes
+up no memory, and no host's set of peers is ever one value in a state store.
 
 * :func:`hourly_report_final` - one report per watch request's host and hour;
 * :func:`hourly_report_watchlist` - reports on a standing list of hosts, in every hour;
 * :func:`hourly_peer_sets_stream` - the peer sets of every host;
 * :func:`hourly_report_updates` - a changelog instead: every trigger emits the reports
-  that changed.  Each of them needs its whole peer sets, so the state holds these.
-
-Log messages and watch requests form one stream with one watermark, so an idle request
-topic never holds hours open.  Hours are aligned to the epoch and taken from each row's own
-time, or from its arrival (``clock="arrival"``).  The watermark drops rows later than the
-grace period.  Outputs replace those of an earlier attempt at the same micro-batch, and the
-checkpoint restores offsets and state after a restart.
+  that changed.
+
+Log messages and watch requests share one stream time, the latest time among both, so an idle
+request topic never holds hours open.  Hours are aligned to the epoch and taken from each
+row's own time, or from its arrival (``clock="arrival"``).  An hour is over when stream time
+reaches its end plus the grace period; messages that come in a later batch are dropped, and
+watch requests are still answered in the next one.  Outputs and open hours replace those of
+an earlier attempt at the same micro-batch, so a restart neither loses nor repeats anything.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hostgraph.functions.hours import epoch_millis
-from hostgraph.operators.connections import orient_connections
-from hostgraph.operators.watch import empty_names, names_in_hours, no_count, report_from_edges, watched_hours
+from hostgraph.operators.watch import (
+    empty_names,
+    names_in_hours,
+    no_count,
+    peer_sets_from_edges,
+    report_from_edges,
+    watched_hours,
+)
 from hostgraph.schemas import GRACE_MS, HOUR_MS, REPORT_TOPIC
 from hostgraph.sources.messages import read_log_messages
 from hostgraph.sources.sinks import batch_sink
 
-#: Times are turned into timestamps, which count microseconds, for the watermark only.
-#: Those that would not fit, from clocks that count nanoseconds, stop here.
-_LAST_MS = 9_000_000_000_000_000
+_OPEN_HOURS = (
+    "windowStart BIGINT, source STRING, dest STRING, hostname STRING, connections BIGINT, newest BIGINT, fresh BOOLEAN"
+)
+_SMALLEST = -(2**63)
 
 
 def _timed(rows: DataFrame, time: str, clock: str, window_ms: int) -> DataFrame:
-    """Adds ``ts``, for the watermark, and ``windowStart``, exact for any whole number."""
+    """Adds ``newest``, the time that counts, and ``windowStart``, exact for any whole number."""
     time = epoch_millis("timestamp") if clock == "arrival" else F.col(time)
-    bounded = F.greatest(F.least(time, F.lit(_LAST_MS)), F.lit(-_LAST_MS))
-    return rows.withColumn("ts", F.timestamp_millis(bounded)).withColumn(
+    return rows.withColumn("newest", time).withColumn(
         "windowStart", F.try_subtract(time, F.pmod(time, F.lit(window_ms)))
     )
 
 
-def _windows(rows: DataFrame, window_ms: int, grace_ms: int, *keys: str):
-    """``rows`` grouped by window and ``keys``, with late ones dropped."""
-    late = rows.withWatermark("ts", f"{grace_ms} milliseconds")
-    return late.groupBy(F.window("ts", f"{window_ms} milliseconds"), "windowStart", *keys)
-
-
-def hourly_edges(
+def hourly_rows(
     log_messages: DataFrame,
     watch_requests: DataFrame | None = None,
     clock: str = "event",
     window_ms: int = HOUR_MS,
-    grace_ms: int = GRACE_MS,
 ) -> DataFrame:
-    """A stream of ``windowStart, source, dest, hostname, connections``: per hour, each
-    distinct pair of connected hosts and each requested host (``hostname``)."""
+    """A stream of ``windowStart, source, dest, hostname, newest``: each connection and each
+    requested host (``hostname``) with its hour and time."""
+    nothing = F.lit(None).cast("string")
     rows = _timed(read_log_messages(log_messages), "time", clock, window_ms)
-    rows = rows.select("ts", "windowStart", "source", "dest", F.lit(None).cast("string").alias("hostname"))
+    rows = rows.select("windowStart", "source", "dest", nothing.alias("hostname"), "newest")
     if watch_requests is not None:
-        nothing = F.lit(None).cast("string")
         requests = _timed(watch_requests, "requestTime", clock, window_ms)
         rows = rows.unionByName(
-            requests.select("ts", "windowStart", nothing.alias("source"), nothing.alias("dest"), "hostname")
+            requests.select("windowStart", nothing.alias("source"), nothing.alias("dest"), "hostname", "newest")
         )
-    counted = _windows(rows, window_ms, grace_ms, "source", "dest", "hostname").agg(F.count("*").alias("connections"))
-    return counted.drop("window")
+    return rows
+
+
+def _last_over(hours: DataFrame, reach: int) -> int | None:
+    """The last start of an hour that is over at the latest time in ``hours``; ``reach`` is
+    the length of an hour and its grace period."""
+    newest = hours.agg(F.max("newest")).first()[0]
+    return None if newest is None else max(newest - reach, _SMALLEST)
+
+
+def _over(last: int | None) -> Column:
+    """Whether an hour starts by ``last``; those too early to be numbers do as well."""
+    return F.lit(False) if last is None else F.coalesce(F.col("windowStart") <= F.lit(last), F.lit(True))
+
+
+def _with_late_requests(hours: DataFrame, before: DataFrame, last: int | None) -> DataFrame:
+    """``hours`` with the connections that late requests in it ask for.
+
+    These requests are for hours by ``last``, reported by the batch ``before``, which still
+    has their connections.  Requests that were answered then are left out."""
+    late = hours.where(_over(last))
+    if late.isEmpty():
+        return hours
+    reported, key = before.where(_over(last)).withColumn("fresh", F.lit(False)), ["windowStart", "hostname"]
+    late = late.join(reported.select(*key), key, "left_anti")
+    asked = reported.where("hostname is null").join(late.select("windowStart"), "windowStart", "left_semi")
+    return hours.where(~_over(last)).unionByName(late).unionByName(asked)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def _with_messages(reports: DataFrame) -> DataFrame:
@@ -85,35 +116,53 @@ def _with_messages(reports: DataFrame) -> DataFrame:
     )
 
 
-def _start(df: DataFrame, mode: str, output, checkpoint: str, trigger: dict | None, name: str | None):
-    writer = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-    writer = writer.queryName(name) if name else writer
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.foreachBatch(output).start()
-
-
-def _start_closed(
-    edges: DataFrame,
+def _start(
+    rows: DataFrame,
     results: Callable[[DataFrame], DataFrame],
     output_path: str | None,
     checkpoint: str,
     trigger: dict | None,
     name: str | None,
+    reach: int,
     output_kafka: dict[str, str] | None = None,
+    closed: bool = True,
 ) -> StreamingQuery:
-    """Publishes ``results`` of the hours that close in each micro-batch."""
-    write = batch_sink(output_path, output_kafka)
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        # Results read the closed hours several times; they are computed once.
-        closed = batch.persist()
-        try:
-            write(results(closed), batch_id)
-        finally:
-            closed.unpersist()
-
-    return _start(edges, "append", emit, checkpoint, trigger, name)
+    """Publishes ``results`` of the hours that are over after each micro-batch, or else of all
+    that were open in it, where ``fresh`` marks what the batch has added."""
+    spark, publish = rows.sparkSession, batch_sink(output_path, output_kafka)
+    root = f"{checkpoint.rstrip('/')}/open_hours"
+    keep, made = batch_sink(root), set()
+    folder = lambda batch_id: f"{root}/batch_id={batch_id}"
+    read = lambda batch_id: spark.read.schema(_OPEN_HOURS).parquet(folder(batch_id))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        last, earlier = (_last_over(read(i), reach) if i >= 0 else None for i in (batch_id - 1, batch_id - 2))
+        in_time = ~_over(last) | (F.col("hostname").isNotNull() & ~_over(earlier))
+        added = batch.where(in_time).select("*", F.lit(1).cast("long").alias("connections"), F.lit(True).alias("fresh"))
+        if batch_id > 0:
+            added = added.unionByName(read(batch_id - 1).where(~_over(last)).withColumn("fresh", F.lit(False)))
+        keep(
+            added.groupBy("windowStart", "source", "dest", "hostname").agg(
+                F.sum("connections").alias("connections"), F.max("newest").alias("newest"), F.bool_or("fresh").alias("fresh")
+            ),
+            batch_id,
+        )
+        made.add(batch_id)
+        hours = read(batch_id)
+        over = _over(_last_over(hours, reach)) if closed else F.lit(True)
+        if batch_id > 0:
+            hours = _with_late_requests(hours, read(batch_id - 1), last)
+        publish(results(hours.where(over)), batch_id)
+        # To repeat this batch or run the next one takes the two before it.
+        if batch_id - 3 in made:
+            _remove(spark, folder(batch_id - 3))
+            made.remove(batch_id - 3)
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint)
+    writer = writer.queryName(name) if name else writer
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.foreachBatch(add).start()
 
 
 def hourly_report_final(
@@ -130,8 +179,8 @@ def hourly_report_final(
 ) -> StreamingQuery:
     """One final report per requested host and hour, after the hour has closed.
 
-    All entries of an hour close in the same micro-batch, so the busiest host is exact for
-    the rows that the stream kept.  With ``clock="arrival"`` hours are those in which
+    An hour is reported from all of its rows at once, so the busiest host is exact for the
+    rows that the stream kept.  With ``clock="arrival"`` hours are those in which
     messages and requests arrive; requests then need no time of their own, and nothing is
     late.  With ``output_kafka`` the messages go to the report topic.
     """
@@ -140,8 +189,8 @@ def hourly_report_final(
         keys = closed.where("hostname is not null").select("windowStart", "hostname")
         return _with_messages(report_from_edges(keys, closed.where("hostname is null")))
 
-    edges = hourly_edges(log_messages, watch_requests, clock, window_ms, grace_ms)
-    return _start_closed(edges, reports, output_path, checkpoint, trigger, name, output_kafka)
+    rows = hourly_rows(log_messages, watch_requests, clock, window_ms)
+    return _start(rows, reports, output_path, checkpoint, trigger, name, window_ms + grace_ms, output_kafka)
 
 
 def hourly_report_watchlist(
@@ -166,8 +215,8 @@ def hourly_report_watchlist(
         # Only the hours that close together reach the driver.
         return _with_messages(report_from_edges(names_in_hours(watchlist, watched_hours(closed)), closed))
 
-    edges = hourly_edges(log_messages, None, "event", window_ms, grace_ms)
-    return _start_closed(edges, reports, output_path, checkpoint, trigger, name, output_kafka)
+    rows = hourly_rows(log_messages, window_ms=window_ms)
+    return _start(rows, reports, output_path, checkpoint, trigger, name, window_ms + grace_ms, output_kafka)
 
 
 def hourly_peer_sets_stream(
@@ -182,12 +231,10 @@ def hourly_peer_sets_stream(
     """Final inbound and outbound peer sets of every host and hour with traffic."""
 
     def sets(closed: DataFrame) -> DataFrame:
-        oriented = orient_connections(closed.withColumn("time", F.col("windowStart")), extra=("windowStart",))
-        peers = lambda way: F.sort_array(F.collect_list(F.when(F.col("direction") == way, F.col("peer"))))
-        return oriented.groupBy("windowStart", "host").agg(peers("in").alias("inbound"), peers("out").alias("outbound"))
+        return peer_sets_from_edges(closed).withColumnRenamed("hostname", "host")
 
-    edges = hourly_edges(log_messages, None, "event", window_ms, grace_ms)
-    return _start_closed(edges, sets, output_path, checkpoint, trigger, name)
+    rows = hourly_rows(log_messages, window_ms=window_ms)
+    return _start(rows, sets, output_path, checkpoint, trigger, name, window_ms + grace_ms)
 
 
 def hourly_report_updates(
@@ -208,27 +255,22 @@ def hourly_report_updates(
     update per key is the current report; see :func:`latest_updates`.  The busiest host is
     left open.  With ``output_kafka`` the messages go to the report topic instead.
     """
-    log = _timed(read_log_messages(log_messages), "time", "event", window_ms)
-    columns = ("ts", "windowStart", "host", "direction", "peer")
-    rows = orient_connections(log, extra=("ts", "windowStart")).select(*columns)
-    requests = _timed(watch_requests, "requestTime", "event", window_ms).select(
-        "ts", "windowStart", F.col("hostname").alias("host"), F.lit("request").alias("direction"),
-        F.lit(None).cast("string").alias("peer"),
-    )
-    peers = lambda way: _sorted_set(F.when(F.col("direction") == way, F.col("peer")))
-    changed = (
-        _windows(rows.unionByName(requests), window_ms, grace_ms, "host")
-        .agg(peers("in").alias("hostConnected"), peers("out").alias("hostReceived"),
-             F.bool_or(F.col("direction") == "request").alias("requested"))
-        .where("requested")
-        .select("windowStart", F.col("host").alias("hostnameRequest"), "hostConnected", "hostReceived",
-                no_count().alias("hostWithMostConnections"))
-    )
-    return _start(_with_messages(changed), "update", batch_sink(output_path, output_kafka), checkpoint, trigger, name)
-
 
-def _sorted_set(values: Column) -> Column:
-    return F.coalesce(F.array_sort(F.collect_set(values)), empty_names())
+    def changed(hours: DataFrame) -> DataFrame:
+        keys = hours.where("hostname is not null").select("windowStart", "hostname", F.col("fresh").alias("asked"))
+        sets = peer_sets_from_edges(hours.where("hostname is null"), keys, F.bool_or("fresh").alias("met"))
+        reports = keys.join(sets, ["windowStart", "hostname"], "left").where("asked or met")
+        return _with_messages(reports.select(
+            "windowStart", F.col("hostname").alias("hostnameRequest"),
+            F.coalesce("inbound", empty_names()).alias("hostConnected"),
+            F.coalesce("outbound", empty_names()).alias("hostReceived"),
+            no_count().alias("hostWithMostConnections"),
+        ))
+
+    rows = hourly_rows(log_messages, watch_requests, "event", window_ms)
+    return _start(
+        rows, changed, output_path, checkpoint, trigger, name, window_ms + grace_ms, output_kafka, closed=False
+    )
 
 
 def latest_updates(changelog: DataFrame, keys: tuple[str, ...] = ("windowStart", "hostnameRequest")) -> DataFrame:
