@@ -224,9 +224,11 @@ def names_in_hours(names: DataFrame, hours: list[int]) -> DataFrame:
     """Every distinct ``hostname`` of a standing watchlist in each of ``hours``:
     ``windowStart, hostname``.
 
-    That is the size of the report asked for; the names stay distributed."""
+    That is the size of the report asked for.  A short list of names lies in one task, so its
+    rows are spread again once they are many."""
     listed = F.array(*(F.lit(h).cast("long") for h in hours)).cast("array<bigint>")
-    return names.select("hostname").distinct().select(F.explode(listed).alias("windowStart"), "hostname")
+    keys = names.select("hostname").distinct().select(F.explode(listed).alias("windowStart"), "hostname")
+    return keys.repartition("windowStart", "hostname")
 
 
 def idle_watched_hosts(keys: DataFrame, connections: DataFrame) -> DataFrame:

@@ -366,3 +366,12 @@ def test_each_source_is_found_once_per_request(spark):
     for row in matching_sources(requests, connections).collect():
         found.setdefault(row.initDatetime, []).extend(row.sources)
     assert {k: sorted(v) for k, v in found.items() if v} == {t: ["a", "c"] for t in (1, 30 * H + 5, 2 * H + 1)}
+
+
+def test_rows_of_a_short_watchlist_are_spread_over_tasks(spark):
+    from hostgraph.operators.watch import names_in_hours
+
+    names = spark.range(10_000).select(F.concat(F.lit("host"), "id").alias("hostname")).coalesce(1)
+    rows = names_in_hours(names, [h * 3_600_000 for h in range(60)])
+    per_task = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 600_000 and max(per_task) < 400_000
