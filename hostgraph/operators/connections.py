@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from hostgraph.functions.hours import hour_start, hour_window
 
+#: Connections that one task aggregates or joins, and the tasks up to which that makes no difference.
+ROWS_PER_TASK = 1_000_000
+FEW_TASKS = 4
+
 
 def with_hour(connections: DataFrame, time_col: str = "time") -> DataFrame:
     """Add ``windowStart``: the epoch-aligned hour (ms) of ``time_col``."""
@@ -29,6 +33,21 @@ def tumbling_hour_window(connections: DataFrame, time_col: str = "time") -> Data
     )
 
 
+def tasks_for(connections: DataFrame) -> int:
+    """How many tasks to deal ``connections`` out to.  Counting an archive reads no rows."""
+    return -(-connections.count() // ROWS_PER_TASK)
+
+
+def spread(rows: DataFrame, connections: DataFrame, *keys: str) -> DataFrame:
+    """``rows``, made from ``connections``, dealt out by ``keys`` if they are many.
+
+    Aggregates and joins by those keys hold most rows of a task in memory, and the session
+    has a fixed number of tasks for them.  More rows take more tasks instead.
+    """
+    tasks = tasks_for(connections)
+    return rows.repartition(tasks, *keys) if tasks > FEW_TASKS else rows
+
+
 def orient_connections(connections: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Re-key each row twice: ``(host=dest, direction='in', peer=source)`` and
     ``(host=source, direction='out', peer=dest)``, in one pass over the input.

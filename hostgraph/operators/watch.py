@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hostgraph.functions.hours import hour_start
 from hostgraph.operators.busiest import busiest_of, host_counts
-from hostgraph.operators.connections import orient_connections, with_hour
+from hostgraph.operators.connections import orient_connections, spread, with_hour
 from hostgraph.operators.filters import HOUR_TEXT_MAX_MS, HOUR_TEXT_MIN_MS, beyond_calendar, hour_text_of
 from hostgraph.operators.peers import collect_sorted
 from hostgraph.schemas import NO_COUNT_HOSTNAME
@@ -240,21 +240,23 @@ def idle_watched_hosts(keys: DataFrame, connections: DataFrame) -> DataFrame:
     """
     # Active watched keys first (a semi join that can build on the small key
     # list), so the anti join never shuffles every active host of the hours.
+    key = ["windowStart", "hostname"]
+    hosts = orient_connections(
+        with_hour(restrict_to_hours(connections, watched_hours(keys))), extra=("windowStart",)
+    ).select("windowStart", F.col("host").alias("hostname"))
     active = (
-        orient_connections(
-            with_hour(restrict_to_hours(connections, watched_hours(keys))), extra=("windowStart",)
-        )
-        .select("windowStart", F.col("host").alias("hostname"))
-        .join(keys, ["windowStart", "hostname"], "left_semi")
+        spread(hosts, connections, *key)
+        .join(keys, key, "left_semi")
         .distinct()
     )
-    idle = keys.join(active, ["windowStart", "hostname"], "left_anti")
+    idle = keys.join(active, key, "left_anti")
+    # Every name once before the join, so that it never gathers all rows of a busy host.
     names = keys.select("hostname").distinct()
     seen = (
         orient_connections(connections)
         .select(F.col("host").alias("hostname"))
-        .join(names, "hostname", "left_semi")
         .distinct()
+        .join(names, "hostname", "left_semi")
         .withColumn("ever_seen", F.lit(True))
     )
     return idle.join(seen, "hostname", "left").select(
