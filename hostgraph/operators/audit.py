@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from hostgraph.functions.hours import floor_div
+from hostgraph.operators.connections import spread
 from hostgraph.schemas import GRACE_MS, HOUR_MS
 
 
@@ -20,8 +21,10 @@ def repeated_archive_rows(archive: DataFrame) -> DataFrame:
     ``date`` is a function of ``time``, so grouping by it as well changes no
     group and keeps the hour at hand.  The archive is not modified.
     """
+    record = ["time", "source", "dest", "date"]
     return (
-        archive.groupBy("time", "source", "dest", "date")
+        spread(archive, archive, *record)
+        .groupBy(*record)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
     )
