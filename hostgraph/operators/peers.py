@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hostgraph.operators.connections import orient_connections, with_hour
+from hostgraph.operators.connections import orient_connections, spread, with_hour
 
 
 def collect_sorted(pairs: DataFrame, keys: list[str], value: str, alias: str) -> DataFrame:
@@ -52,9 +52,10 @@ def hourly_peers(connections: DataFrame, direction: str) -> DataFrame:
 def hourly_edge_counts(connections: DataFrame) -> DataFrame:
     """The hourly graph as weighted edges:
     ``windowStart, source, dest, connections, first_time, last_time``."""
+    edge = ["windowStart", "source", "dest"]
     return (
-        with_hour(connections)
-        .groupBy("windowStart", "source", "dest")
+        spread(with_hour(connections).select(*edge, "time"), connections, *edge)
+        .groupBy(*edge)
         .agg(
             F.count(F.lit(1)).alias("connections"),
             F.min("time").alias("first_time"),

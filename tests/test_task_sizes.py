@@ -3,7 +3,7 @@
 import pytest
 from compare import diff, spark_rows
 
-from hostgraph.operators import audit, connections, watch
+from hostgraph.operators import audit, connections, peers, watch
 
 HOUR = 3_600_000
 
@@ -14,6 +14,7 @@ def _watched(rows):
 
 
 CASES = {
+    "edges": peers.hourly_edge_counts,
     "repeated": audit.repeated_archive_rows,
     "idle": _watched,
 }
