@@ -46,7 +46,8 @@ def hourly_peers(connections: DataFrame, direction: str) -> DataFrame:
     rows = with_hour(connections).select(
         "windowStart", F.col(host).alias("host"), F.col(peer).alias("peer")
     )
-    return collect_sorted(rows, ["windowStart", "host"], "peer", "peers")
+    key = ["windowStart", "host"]
+    return collect_sorted(spread(rows, connections, *key), key, "peer", "peers")
 
 
 def hourly_edge_counts(connections: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ def _watched(rows):
 
 CASES = {
     "edges": peers.hourly_edge_counts,
+    "inbound": lambda rows: peers.hourly_peers(rows, "in"),
     "repeated": audit.repeated_archive_rows,
     "idle": _watched,
 }
