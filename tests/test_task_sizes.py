@@ -16,6 +16,7 @@ def _watched(rows):
 CASES = {
     "edges": peers.hourly_edge_counts,
     "inbound": lambda rows: peers.hourly_peers(rows, "in"),
+    "outbound": lambda rows: peers.hourly_peers(rows, "out"),
     "repeated": audit.repeated_archive_rows,
     "idle": _watched,
 }
