@@ -197,7 +197,8 @@ def peer_sets_from_edges(edges: DataFrame, keys: DataFrame | None = None, *more:
     oriented = orient_connections(edges.withColumn("time", F.col("windowStart")), extra=tuple(others))
     oriented = oriented.withColumnRenamed("host", "hostname")
     if keys is not None:
-        oriented = oriented.join(keys, ["windowStart", "hostname"], "left_semi")
+        # Streams do this for every batch of hours, so the keys must not be broadcast each time.
+        oriented = oriented.join(keys.hint("shuffle_hash"), ["windowStart", "hostname"], "left_semi")
     peers = lambda direction: F.sort_array(F.collect_list(F.when(F.col("direction") == direction, F.col("peer"))))
     return oriented.groupBy("windowStart", "hostname").agg(
         peers("in").alias("inbound"), peers("out").alias("outbound"), *more

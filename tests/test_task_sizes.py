@@ -32,3 +32,11 @@ def test_tasks_grow_with_connections(spark, monkeypatch, case):
     result = CASES[case](rows)
     assert ", 12), REPARTITION_BY_NUM" in result._jdf.queryExecution().executedPlan().toString()
     assert diff(expected, spark_rows(result)) == ""
+
+
+def test_watched_hosts_are_not_broadcast(spark):
+    edges = spark.createDataFrame([(0, "a", "b"), (0, "b", "c"), (HOUR, "a", "c")], "windowStart long, source string, dest string")
+    keys = spark.createDataFrame([(0, "b"), (HOUR, "b")], "windowStart long, hostname string")
+    sets = watch.peer_sets_from_edges(edges, keys)
+    assert [tuple(r) for r in sets.collect()] == [(0, "b", ["a"], ["c"])]
+    assert "Broadcast" not in sets._jdf.queryExecution().executedPlan().toString()
