@@ -3,6 +3,7 @@
 import pytest
 from compare import diff, spark_rows
 
+from hostgraph.functions.payloads import with_connection_payload
 from hostgraph.operators import audit, connections, peers, watch
 
 HOUR = 3_600_000
@@ -40,3 +41,10 @@ def test_watched_hosts_are_not_broadcast(spark):
     sets = watch.peer_sets_from_edges(edges, keys)
     assert [tuple(r) for r in sets.collect()] == [(0, "b", ["a"], ["c"])]
     assert "Broadcast" not in sets._jdf.queryExecution().executedPlan().toString()
+
+
+def test_payloads_are_parsed_once(spark):
+    # Made up for the test.
+    messages = spark.createDataFrame([('{"time": 1, "source": "a", "dest": "b"}',), ('{"time": 1} {}',)], "value string")
+    plan = with_connection_payload(messages)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parse_json") + plan.count("parseJson") == 1
