regular_connections: shuffle the connections once for both kinds of gaps

Symptom: The query shuffled 15 times as much as its input holds and read the archive twice, once for the gaps within a day and once for those between days.
Evidence: With 6.2 million connections, removing repeated rows, ordering times within days and finding each day's first and last time took separate shuffles of 170, 174 and 142 MB, out of 775 MB.
Fix: Connections are dealt out once by pair and day, and both branches read that shuffle. Repeated rows need no step of their own, as they are no time apart.
Effect: at 1 GB of input CPU 1304 -> 1006 s, shuffle 8.38 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.50 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 638 -> 506 MB; at 6 GB of input CPU 5803 -> 4108 s, shuffle 51.64 -> 30.60 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 3.02 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 671 -> 506 MB; with hot keys, at 1 GB of input CPU 1166 -> 1010 s, shuffle 8.38 -> 4.94 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.50 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 638 -> 506 MB.

@@ -19,14 +19,16 @@ PAIR = ["source", "dest"]
 def gap_counts(connections: DataFrame) -> DataFrame:
     """``source, dest, gap, n``: how often each gap occurs between neighbouring distinct
     times of a pair."""
-    times = connections.select(*PAIR, "time").distinct().withColumn("day", floor_div("time", DAY_MS))
+    day = floor_div("time", DAY_MS).alias("day")
+    # Both branches below group by these columns, so they read one shuffle of the connections.
+    times = connections.select(*PAIR, "time", day).repartition(*PAIR, "day")
     within = Window.partitionBy(*PAIR, "day").orderBy("time")
-    inside = times.select(*PAIR, (F.col("time") - F.lag("time").over(within)).alias("gap"))
+    # Copies of a connection follow each other without a gap.
+    inside = times.select(*PAIR, (F.col("time") - F.lag("time").over(within)).alias("gap")).where("gap > 0")
     days = times.groupBy(*PAIR, "day").agg(F.min("time").alias("first"), F.max("time").alias("last"))
-    before = F.lag("last").over(Window.partitionBy(*PAIR).orderBy("day"))
-    between = days.select(*PAIR, F.try_subtract("first", before).alias("gap"))
-    gaps = inside.unionByName(between).where("gap is not null")
-    return gaps.groupBy(*PAIR, "gap").agg(F.count("*").alias("n"))
+    before = F.lag("last").over(Window.partitionBy(*PAIR).orderBy("first"))
+    between = days.select(*PAIR, F.try_subtract("first", before).alias("gap")).where("gap is not null")
+    return inside.unionByName(between).groupBy(*PAIR, "gap").agg(F.count("*").alias("n"))
 
 
 def regular_connections(connections: DataFrame, fewest: int = 10) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from compare import spark_rows
 from hostgraph import jobs
 from hostgraph.operators.graph import host_importance, spread_from_host
+from hostgraph.operators.regularity import regular_connections
 from hostgraph.operators.watch import build_report, watch_keys
 from hostgraph.schemas import RANGE_REQUEST_TOPIC, WATCH_TOPIC
 from hostgraph.sources.archive import rebuild_archive, with_date, write_archive
@@ -114,3 +115,28 @@ def test_request_messages_are_checked(spark):
         assert r.valid == (ranged if r.topic == RANGE_REQUEST_TOPIC else watched), (value, r.topic)
         assert (r.reason is None) == r.valid
         assert not r.valid or r.hostname == json.loads(value)["hostname"]
+
+
+def test_regular_connections_are_shuffled_once_by_pair_and_day(spark):
+    """With copies, nulls, times before 1970 and gaps of several days."""
+    rng, hour = random.Random(5), 3_600_000
+    log = [(hour * k, "a", "beacon") for k in range(-30, 30)] + [(k * k * hour, "a", "b") for k in range(12)]
+    log += [(rng.randrange(-10**9, 10**9), rng.choice(["a", None]), rng.choice(["c", "d", None])) for _ in range(80)]
+    log += [(hour * k, "few", "times") for k in range(9)] * 2 + [(None, "a", "b"), (None, "few", "times")]
+    pairs = defaultdict(set)
+    for time, *pair in log + log[:50]:
+        if time is not None:
+            pairs[tuple(pair)].add(time)
+    expected = set()
+    for pair, times in pairs.items():
+        ordered = sorted(times)
+        gaps = sorted(b - a for a, b in zip(ordered, ordered[1:]))
+        if len(times) >= 10:
+            typical = gaps[(len(gaps) - 1) // 2]
+            near = sum(10 * abs(gap - typical) <= typical for gap in gaps)
+            expected.add((*pair, len(times), typical, round(near / len(gaps), 9)))
+    found = regular_connections(spark.createDataFrame(log + log[:50], SCHEMA))
+    rows = spark_rows(found)
+    assert set(rows) == expected and len(rows) == len(expected)
+    assert ("a", "beacon", 60, hour, 1.0) in expected
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
