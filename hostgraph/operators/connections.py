host_hourly_activity: count each pair of hosts once, in tasks of limited size

Symptom: On large archives the query spilled, as every connection entered the first aggregate twice, once per host, and each reading task held nearly all of its rows there.
Evidence: With 61.5 million connections in splits of 128 MB on 6 cores, six reading tasks spilled 1,874 MB and held up to 638 MB each.
Fix: Connections are counted per sender and receiver before the counts go to both hosts. Large archives are dealt out first, to more tasks for more rows, so that reading tasks hold nothing.
Effect: at 1 GB of input CPU 936 -> 572 s, shuffle 4.50 -> 3.08 GB, spill 2.12 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 49 -> 11 s, peak JVM execution memory of a task 885 -> 218 MB; at 6 GB of input CPU 4996 -> 2672 s, shuffle 28.81 -> 20.53 GB, spill 12.63 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 57 -> 12 s, peak JVM execution memory of a task 885 -> 503 MB; with hot keys, at 1 GB of input CPU 986 -> 588 s, shuffle 4.50 -> 3.08 GB, spill 2.12 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 51 -> 11 s, peak JVM execution memory of a task 885 -> 218 MB.

@@ -38,13 +38,14 @@ def tasks_for(connections: DataFrame) -> int:
     return -(-connections.count() // ROWS_PER_TASK)
 
 
-def spread(rows: DataFrame, connections: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, connections: DataFrame, *keys: str, sides: int = 1) -> DataFrame:
     """``rows``, made from ``connections``, dealt out by ``keys`` if they are many.
 
     Aggregates and joins by those keys hold most rows of a task in memory, and the session
-    has a fixed number of tasks for them.  More rows take more tasks instead.
+    has a fixed number of tasks for them.  More rows take more tasks instead, and so do rows
+    that a task turns into one for each of several ``sides``.
     """
-    tasks = tasks_for(connections)
+    tasks = sides * tasks_for(connections)
     return rows.repartition(tasks, *keys) if tasks > FEW_TASKS else rows
 
 

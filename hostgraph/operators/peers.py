@@ -66,11 +66,15 @@ def hourly_edge_counts(connections: DataFrame) -> DataFrame:
 
 
 def _oriented_pair_counts(connections: DataFrame) -> DataFrame:
-    """Rows per ``(windowStart, host, direction, peer)``: the first phase."""
-    oriented = orient_connections(with_hour(connections), extra=("windowStart",))
-    return oriented.groupBy("windowStart", "host", "direction", "peer").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    """Rows ``n`` per ``(windowStart, host, direction, peer)``: the first phase.
+
+    Connections are counted per sender and receiver first, and each count then goes to both
+    hosts.  So a task holds a pair once, not once for each direction.
+    """
+    edge = ["windowStart", "source", "dest"]
+    rows = spread(with_hour(connections).select(*edge, "time"), connections, *edge, sides=2)
+    edges = rows.groupBy(*edge).agg(F.min("time").alias("time"), F.count(F.lit(1)).alias("n"))
+    return orient_connections(edges, extra=("windowStart", "n"))
 
 
 def host_hourly_activity(connections: DataFrame) -> DataFrame:

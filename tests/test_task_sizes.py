@@ -35,6 +35,25 @@ def test_tasks_grow_with_connections(spark, monkeypatch, case):
     assert diff(expected, spark_rows(result)) == ""
 
 
+def test_host_activity_counts_each_pair_once_in_more_tasks(spark, monkeypatch):
+    """With repeated rows, nulls and connections of a host to itself."""
+    rows = [(h * HOUR + i, f"a{i % 3}", f"b{i % 4}") for h in range(2) for i in range(20)]
+    rows += [(5, "a0", "a0"), (5, "a0", "a0"), (7, None, "a0"), (8, "a1", None), (None, "a0", "b0")]
+    expected = {}
+    for time, source, dest in rows:
+        hour = None if time is None else time // HOUR * HOUR
+        for side, (host, peer) in enumerate([(source, dest), (dest, source)]):
+            expected.setdefault((hour, host), ([], []))[side].append(peer)
+    expected = [(*key, len(out), len(into), len(set(out)), len(set(into))) for key, (out, into) in expected.items()]
+    connected = spark.createDataFrame(rows, "time long, source string, dest string")
+    assert diff(expected, spark_rows(peers.host_hourly_activity(connected))) == ""
+    monkeypatch.setattr(connections, "ROWS_PER_TASK", 5)
+    result = peers.host_hourly_activity(connected)
+    assert diff(expected, spark_rows(result)) == ""
+    assert "hashpartitioning(windowStart" in (plan := result._jdf.queryExecution().executedPlan().toString())
+    assert ", 18), REPARTITION_BY_NUM" in plan and "direction" not in plan.split("REPARTITION_BY_NUM")[-1]
+
+
 def test_watched_hosts_are_not_broadcast(spark):
     edges = spark.createDataFrame([(0, "a", "b"), (0, "b", "c"), (HOUR, "a", "c")], "windowStart long, source string, dest string")
     keys = spark.createDataFrame([(0, "b"), (HOUR, "b")], "windowStart long, hostname string")
